@@ -4,7 +4,7 @@ WITH raw AS (
     FROM upload_lines WHERE line_no > 1 AND line <> ''
 ), fields AS (
     SELECT file_name, line_no, line, len(parts) AS n_fields,
-           list_transform(parts, p -> nullif(CASE WHEN len(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
+           list_transform(parts, lambda p: nullif(CASE WHEN len(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
                                               THEN replace(p[2:len(p) - 1], '""', '"') ELSE p END, '')) AS f
     FROM raw
 )
