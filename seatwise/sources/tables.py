@@ -11,6 +11,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_glob(data_dir: str, name: str) -> str:
+    """A glob naming a table for the streaming file source, which accepts a single
+    Parquet file only through a pattern (it lists the leaf files of what matches)."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one export with its declared column order; the scan prunes unused columns."""
     schema = schemas.FILE_KINDS[name]

@@ -2,12 +2,12 @@
 
 import pytest
 
-from seatwise.jobs import load_jobs, quality_jobs, report_jobs, star_jobs, usage_jobs
+from seatwise.jobs import load_jobs, quality_jobs, report_jobs, star_jobs, stream_jobs, usage_jobs
 from seatwise.jobs.sql import load_all
 from tests.compare import assert_same_rows, duck
 
 JOBS = {}
-for module in (star_jobs, report_jobs, usage_jobs, quality_jobs, load_jobs):
+for module in (star_jobs, report_jobs, usage_jobs, quality_jobs, load_jobs, stream_jobs):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
