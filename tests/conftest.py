@@ -29,6 +29,19 @@ def medium_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    d = os.path.join(data_root, "odd")
+    if not os.path.isdir(d):
+        pytest.skip("no odd tables next to the scale folders")
+    return d
+
+
+@pytest.fixture
+def scratch() -> str:
+    return tempfile.mkdtemp(prefix="seatwise-case-")
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="seatwise-test-")

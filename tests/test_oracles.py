@@ -23,3 +23,10 @@ def test_job_matches_sql(spark, medium_dir, name):
     got = JOBS[name](spark, medium_dir)
     exp = duck(medium_dir, SQL[name])
     assert_same_rows(got, exp, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    got = JOBS[name](spark, odd_dir)
+    exp = duck(odd_dir, SQL[name])
+    assert_same_rows(got, exp, ordered=name in ORDERED)
