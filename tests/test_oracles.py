@@ -16,6 +16,9 @@ for module in (star_jobs, report_jobs, usage_jobs, quality_jobs, load_jobs, stre
 SQL = load_all()
 ORDERED = {"headcount_daily", "headcount_daily_180d", "headcount_monthly", "rolling_7d_bookings", "rolling_28d_active_users"}
 CASES = sorted(set(JOBS) & set(SQL))
+# Jobs that write to the session's store or a database: checked once, over sf0.01.
+WRITERS = {"load_star_schema", "nightly_booking_run", "star_partitioned_export", "upsert_booking_batch", "reconcile_load",
+           "jdbc_overwrite", "jdbc_scan"}
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -25,7 +28,7 @@ def test_job_matches_sql(spark, medium_dir, name):
     assert_same_rows(got, exp, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("name", sorted(set(CASES) - WRITERS))
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     got = JOBS[name](spark, odd_dir)
     exp = duck(odd_dir, SQL[name])
