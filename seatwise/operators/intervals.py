@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions import hour_start_utc, utc_date
-from seatwise.operators.sequence import bucketed_next, bucketed_prefix_sums
+from seatwise.operators.sequence import bucketed_prefix_sums
 
 
 def valid_intervals(df: DataFrame) -> DataFrame:
@@ -42,8 +42,9 @@ def overlapping_pairs(bookings: DataFrame) -> DataFrame:
                      F.lit(0).alias("is_start"), F.lit(1).alias("is_end"))
     events = starts.unionByName(ends).withColumn("hour", hour_start_utc("t"))
     order = [F.col("t"), F.col("kind"), F.col("booking_id")]
-    counted = bucketed_prefix_sums(events, ["user_id"], "hour", order, ["is_start", "is_end"])
-    counted = bucketed_next(counted, ["user_id"], "hour", order, "t", F.col("kind") == 1)
+    counted = bucketed_prefix_sums(
+        events, ["user_id"], "hour", order, ["is_start", "is_end"], next_value="t", next_where=F.col("kind") == 1
+    )
     per_booking = counted.where(F.col("kind") == 1).select(
         "user_id",
         (F.col("is_start_before") - F.col("is_end_before")).alias("earlier_partners"),

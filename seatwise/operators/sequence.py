@@ -21,44 +21,41 @@ def bucketed_prefix_sums(
     bucket: str,
     order: Sequence[Column | str],
     values: Sequence[str],
+    next_value: str | None = None,
+    next_where: Column | None = None,
 ) -> DataFrame:
     """Add ``<v>_before`` for each column in ``values``: the sum of ``v`` over the group's rows
     strictly before each row in the order (bucket, *order).
 
+    With ``next_value``, also add ``next_<next_value>``: the value of the next row in
+    that order satisfying ``next_where`` (null when none). Both come from the same
+    bucket-level aggregate and the same two windows, joined once.
+
     Rows must be totally ordered within a group by (bucket, *order) for the
     result to be deterministic. The bucket must not decrease along the order.
     """
     gb = [*group, bucket]
-    per_bucket = df.groupBy(*gb).agg(*[F.sum(v).alias(f"_b_{v}") for v in values])
-    earlier = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *gb, *[F.coalesce(F.sum(f"_b_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in values]
-    )
-    inside = Window.partitionBy(*gb).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = df.select(
-        "*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_l_{v}") for v in values]
-    )
-    joined = local.join(offsets, gb, "inner")
-    return joined.select(
-        *df.columns, *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"{v}_before") for v in values]
-    )
-
-
-def bucketed_next(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[Column | str],
-                  value: str, where: Column) -> DataFrame:
-    """Add ``next_<value>``: ``value`` of the next row (in (bucket, *order)) satisfying ``where``.
-
-    Inside a bucket a ``first(ignorenulls)`` window looks ahead; past the bucket's
-    end, the first qualifying value of the next bucket that has one comes from a
-    bucket-level window.
-    """
-    gb = [*group, bucket]
-    cand = F.when(where, F.col(value))
-    per_bucket = df.groupBy(*gb).agg(F.min(cand).alias("_first"))
-    later = Window.partitionBy(*group).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
-    nexts = per_bucket.select(*gb, F.first("_first", ignorenulls=True).over(later).alias("_next_bucket"))
-    ahead = Window.partitionBy(*gb).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    local = df.select("*", F.first(cand, ignorenulls=True).over(ahead).alias("_next_local"))
-    return local.join(nexts, gb, "inner").select(
-        *df.columns, F.coalesce("_next_local", "_next_bucket").alias(f"next_{value}")
-    )
+    bucket_aggs = [F.sum(v).alias(f"_b_{v}") for v in values]
+    cand = None
+    if next_value is not None:
+        cand = F.when(next_where, F.col(next_value))
+        bucket_aggs.append(F.min(cand).alias("_b_first"))
+    per_bucket = df.groupBy(*gb).agg(*bucket_aggs)
+    by_bucket = Window.partitionBy(*group).orderBy(bucket)
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    bucket_cols = [F.coalesce(F.sum(f"_b_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in values]
+    if next_value is not None:
+        later = by_bucket.rowsBetween(1, Window.unboundedFollowing)
+        bucket_cols.append(F.first("_b_first", ignorenulls=True).over(later).alias("_next_bucket"))
+    offsets = per_bucket.select(*gb, *bucket_cols)
+    inside = Window.partitionBy(*gb).orderBy(*order)
+    local_cols = [
+        F.coalesce(F.sum(v).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_l_{v}") for v in values
+    ]
+    if next_value is not None:
+        local_cols.append(F.first(cand, ignorenulls=True).over(inside.rowsBetween(1, Window.unboundedFollowing)).alias("_next_local"))
+    local = df.select("*", *local_cols)
+    out_cols = [(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"{v}_before") for v in values]
+    if next_value is not None:
+        out_cols.append(F.coalesce("_next_local", "_next_bucket").alias(f"next_{next_value}"))
+    return local.join(offsets, gb, "inner").select(*df.columns, *out_cols)
