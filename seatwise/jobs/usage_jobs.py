@@ -53,3 +53,8 @@ def approx_top_booking_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_booking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.stratified_sample(inputs.booking_users(spark, data_dir), 0.01, seed=17)
+
+
+def cancellation_rate_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawn share of cleaned bookings of known users by days booked ahead."""
+    return usage.cancellation_by_lead_time(inputs.booking_users(spark, data_dir))

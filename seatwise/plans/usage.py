@@ -60,6 +60,31 @@ def lead_time_by_company(bu: DataFrame) -> DataFrame:
     )
 
 
+LEAD_BUCKETS = [(0, 0, "0_same_day"), (1, 2, "1_within_2_days"), (3, 7, "2_within_week"), (8, 14, "3_within_2_weeks")]
+
+
+def cancellation_by_lead_time(bu: DataFrame) -> DataFrame:
+    """Share of bookings withdrawn (status 'cancelled' or 'released', blanks and case ignored)
+    by how many UTC calendar days ahead of the reserved day they were made.
+
+    Buckets: same day, 1-2, 3-7, 8-14 and 15 or more days ahead, and 'before_creation'
+    when the start lies on an earlier day than the booking. Returns (lead_bucket,
+    bookings, withdrawn, withdrawn_rate); a capacity planner reads it to size overbooking.
+    """
+    days = F.datediff(utc_date("booking_start_time"), utc_date("created_at"))
+    bucket = F.when(days < 0, F.lit("before_creation"))
+    for lo, hi, name in LEAD_BUCKETS:
+        bucket = bucket.when(days.between(lo, hi), F.lit(name))
+    bucket = bucket.otherwise(F.lit("4_later"))
+    withdrawn = F.lower(F.trim("status")).isin("cancelled", "released")
+    return (
+        bu.where(F.col("created_at").isNotNull() & F.col("booking_start_time").isNotNull())
+        .groupBy(bucket.alias("lead_bucket"))
+        .agg(F.count("*").alias("bookings"), F.count_if(withdrawn).alias("withdrawn"))
+        .withColumn("withdrawn_rate", F.col("withdrawn") / F.col("bookings"))
+    )
+
+
 def lead_time_quantiles(bu: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per company: bookings and approximate median and 90th percentile lead time in hours.
 
