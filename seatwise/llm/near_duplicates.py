@@ -62,9 +62,9 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _similar_within(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(rep, root): links that connect the similar documents of each group."""
+    """(rep, root): links of each group's documents to the smallest one that they connect to within the group."""
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.drop_duplicates("rep")
+        part = part.drop_duplicates("rep").sort_values("rep")
         sets = [shingle_set(t, words) for t in part["text"]]
         sizes = np.array([len(s) for s in sets])
         _, shingle, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -117,10 +117,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     links = _similar_within(groups.distinct(), texts, words, percent).checkpoint()
 
     if large.limit(1).count():
-        found = connected_components(links, "rep", "root").toDF("rep", "component")
-        labelled = dealt.join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-        apart = labelled.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
-        other = labelled.join(apart, "band").select("band", "rep", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).where("part != other")
+        apart = dealt.where("rep != hub").join(links.withColumnRenamed("root", "hub"), ["rep", "hub"], "left_anti").select("band").distinct()
+        other = dealt.join(apart, "band").select("band", "rep", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).where("part != other")
         pairs = other.select(name(F.least("part", "other"), F.greatest("part", "other")), "rep")
         links = links.union(_similar_within(pairs, texts, words, percent)).checkpoint()
 
