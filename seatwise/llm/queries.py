@@ -13,6 +13,7 @@ from seatwise.llm.embeddings import link_similar_vectors
 from seatwise.llm.language import fit_language_model, identify_language
 from seatwise.llm.near_duplicates import near_duplicates
 from seatwise.llm.packing import pack_documents
+from seatwise.llm.repeated_passages import cut_repeated_passages
 from seatwise.llm.tokens import count_tokens
 
 
@@ -53,3 +54,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by at least 85 percent."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stays once passages of 50 bytes or more that earlier documents hold are cut."""
+    cut = cut_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
