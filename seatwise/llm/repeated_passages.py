@@ -31,7 +31,7 @@ from seatwise.llm.shingles import mixed
 
 CORE = 24
 #: Bytes of text ranked at a time, and bytes of text whose ranks meet in one task.
-CHUNK, BUCKET = 1 << 21, 48 << 20
+CHUNK, BUCKET = 1 << 21, 16 << 20
 _POSITION = np.uint64((1 << 22) - 1)
 _LETTERS = np.random.default_rng(23).integers(0, 1 << 64, 256, np.uint64)
 _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -94,11 +94,12 @@ def _packed(owner: np.ndarray, ids: np.ndarray, marks: np.ndarray, start: np.nda
         owners, sizes = np.unique(owner[own], return_counts=True)
         step = np.diff(start[own], prepend=0).astype("<i8")
         parts = [np.where(settled[own], np.uint64(0), key[own]), np.ascontiguousarray(step.view(np.uint8).reshape(-1, 8).T), (count[own] | settled[own] << 7).astype(np.uint8)]
-        yield {"bucket": int(bucket[own[0]]), "ids": np.concatenate([ids[owners], marks[owners], sizes]).tobytes(), "entries": b"".join(p.tobytes() for p in parts)}
+        yield {"bucket": int(bucket[own[0]]), "ids": ids[owners].tobytes() + np.stack([marks[owners], sizes]).astype(np.int32).tobytes(), "entries": b"".join(p.tobytes() for p in parts)}
 
 
 def _unpacked(ids: bytes, entries: bytes) -> tuple[np.ndarray, ...]:
-    who, marks, sizes = np.frombuffer(ids, np.int64).reshape(3, -1)
+    n = len(ids) // 16
+    who, (marks, sizes) = np.frombuffer(ids, np.int64, n), np.frombuffer(ids, np.int32, 2 * n, 8 * n).reshape(2, -1)
     n = len(entries) // 17
     start = np.cumsum(np.ascontiguousarray(np.frombuffer(entries, np.uint8, 8 * n, 8 * n).reshape(8, -1).T).view("<i8").ravel())
     return np.repeat(who, sizes), np.repeat(marks, sizes), start, np.frombuffer(entries, np.uint8, n, 16 * n), np.frombuffer(entries, np.uint64, n)
@@ -147,7 +148,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
     if not 33 <= length <= 100:
         raise ValueError("length must be from 33 to 100 bytes")
     docs = docs.drop(*(c for c in docs.columns if c.lower() in ("n_bytes", "n_removed", "n_spans", "kept")))
-    named = docs.withColumns({"__id": F.col(id_col).cast("long"), "__mark": F.xxhash64(text_col)})
+    named = docs.withColumns({"__id": F.col(id_col).cast("long"), "__mark": F.hash(text_col)})
     rows = named.where("__id is not null").select("__id", "__mark", F.col(text_col).alias("__text"))
     buckets = 1 + int((rows.agg(F.sum(F.octet_length("__text"))).first()[0] or 0) // BUCKET)
     schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("entries", pa.binary())])
@@ -205,7 +206,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
                 yield pa.RecordBatch.from_pylist(list(_packed(who, ids, marks, start, np.ones(len(who), np.int64), key, bucket)), schema)
 
-    packed, found = "bucket long, ids binary, entries binary", "id long, mark long, spans binary"
+    packed, found = "bucket long, ids binary, entries binary", "id long, mark int, spans binary"
     first = rows.mapInArrow(send, packed).groupBy("bucket").applyInPandas(_settle(True), found).checkpoint()
     gathered = lambda spans: spans.groupBy(F.col("id").alias("__id"), F.col("mark").alias("__mark")).agg(F.collect_list("spans").alias("__spans"))
     opened = rows.join(gathered(first), ["__id", "__mark"]).select("__id", "__mark", "__text", "__spans")
