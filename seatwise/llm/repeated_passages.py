@@ -149,8 +149,10 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
         raise ValueError("length must be from 33 to 100 bytes")
     docs = docs.drop(*(c for c in docs.columns if c.lower() in ("n_bytes", "n_removed", "n_spans", "kept")))
     named = docs.withColumns({"__id": F.col(id_col).cast("long"), "__mark": F.hash(text_col)})
-    rows = named.where("__id is not null").select("__id", "__mark", F.col(text_col).alias("__text"))
-    buckets = 1 + int((rows.agg(F.sum(F.octet_length("__text"))).first()[0] or 0) // BUCKET)
+    known = named.where("__id is not null")
+    names = docs.columns
+    index = names.index(text_col)
+    buckets = 1 + int((known.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BUCKET)
     schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("entries", pa.binary())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +189,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
         """Second round: every string of the stretches that are still open."""
         for part in slices(batches, 64):
             who, start, key = [], [], []
-            ids, marks = (part.column(k).to_numpy(zero_copy_only=False) for k in range(2))
-            for row, (text, spans) in enumerate(zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)):
+            ids, marks = (part.column(k).to_numpy(zero_copy_only=False) for k in ("__id", "__mark"))
+            for row, (text, spans) in enumerate(zip(part.column(index).to_pylist(), part.column("__spans").to_pylist(), strict=True)):
                 codes = _codes(spans)
                 codes = codes[codes & 1 == 1]
                 if len(codes):
@@ -207,13 +209,12 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
                 yield pa.RecordBatch.from_pylist(list(_packed(who, ids, marks, start, np.ones(len(who), np.int64), key, bucket)), schema)
 
     packed, found = "bucket long, ids binary, entries binary", "id long, mark int, spans binary"
-    first = rows.mapInArrow(send, packed).groupBy("bucket").applyInPandas(_settle(True), found).checkpoint()
+    first = known.select("__id", "__mark", text_col).mapInArrow(send, packed).groupBy("bucket").applyInPandas(_settle(True), found).checkpoint()
     gathered = lambda spans: spans.groupBy(F.col("id").alias("__id"), F.col("mark").alias("__mark")).agg(F.collect_list("spans").alias("__spans"))
-    opened = rows.join(gathered(first), ["__id", "__mark"]).select("__id", "__mark", "__text", "__spans")
+    # Both joins read the same columns, so that Spark shuffles the texts once.
+    opened = known.join(gathered(first), ["__id", "__mark"]).select(*known.columns, "__spans")
     second = opened.mapInArrow(send_again, packed).groupBy("bucket").applyInPandas(_settle(False), found)
 
-    names = docs.columns
-    index = names.index(text_col)
     new = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +234,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
             columns = [pa.array([m[k] for m in made], kind) for k, (_, kind) in enumerate(new)]
             yield pa.RecordBatch.from_arrays([*part.columns[: len(names)], *columns], names=[*names, *(n for n, _ in new)])
 
-    joined = named.join(gathered(first.union(second)), ["__id", "__mark"], "left").select(*names, "__spans")
+    joined = known.join(gathered(first.union(second)), ["__id", "__mark"], "left").select(*known.columns, "__spans")
+    joined = joined.union(named.where("__id is null").withColumn("__spans", F.lit(None))).select(*names, "__spans")
     schema_out = docs.schema
     for name, kind in zip((n for n, _ in new), ("long", "long", "long", "binary"), strict=True):
         schema_out = type(schema_out)(schema_out.fields).add(name, kind)
