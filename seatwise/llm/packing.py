@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.batches import slices
-from seatwise.llm.token_ids import WordEncoder
+from seatwise.llm.token_ids import word_encoder
 from seatwise.session import job_dir
 
 _RANK_BITS = 42
@@ -91,7 +91,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     names = [id_col, "piece", "start", "length", "ids_crc32", "task", "rank"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), np.zeros(max_tokens + 1, np.int64)
+        encode, task, seen = word_encoder(tokenizer_path), TaskContext.get().partitionId(), np.zeros(max_tokens + 1, np.int64)
         for part in slices(batches):
             rows, made = [], []
             for row, ids in enumerate(encode(part.column(1).to_pylist())):

@@ -15,6 +15,7 @@ from seatwise.llm.near_duplicates import near_duplicates
 from seatwise.llm.packing import pack_documents
 from seatwise.llm.repeated_passages import cut_repeated_passages
 from seatwise.llm.tokens import count_tokens
+from seatwise.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -60,3 +61,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stays once passages of 50 bytes or more that earlier documents hold are cut."""
     cut = cut_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
+    model = fit_toxicity(docs.join(labels, "doc_id"))
+    return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.batches import slices
+from seatwise.llm.batches import shuffles_removed, slices
 from seatwise.llm.shingles import mixed
 
 CORE = 24
@@ -209,10 +209,12 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
                 yield pa.RecordBatch.from_pylist(list(_packed(who, ids, marks, start, np.ones(len(who), np.int64), key, bucket)), schema)
 
     packed, found = "bucket long, ids binary, entries binary", "id long, mark int, spans binary"
-    first = known.select("__id", "__mark", text_col).mapInArrow(send, packed).groupBy("bucket").applyInPandas(_settle(True), found).checkpoint()
-    gathered = lambda spans: spans.groupBy(F.col("id").alias("__id"), F.col("mark").alias("__mark")).agg(F.collect_list("spans").alias("__spans"))
+    gathered = lambda spans, name: spans.groupBy(F.col("id").alias("__id"), F.col("mark").alias("__mark")).agg(F.collect_list("spans").alias(name))
+    with shuffles_removed(docs.sparkSession):
+        first = known.select("__id", "__mark", text_col).mapInArrow(send, packed).groupBy("bucket").applyInPandas(_settle(True), found)
+        first = gathered(first, "__spans").checkpoint()
     # Both joins read the same columns, so that Spark shuffles the texts once.
-    opened = known.join(gathered(first), ["__id", "__mark"]).select(*known.columns, "__spans")
+    opened = known.join(first, ["__id", "__mark"]).select(*known.columns, "__spans")
     second = opened.mapInArrow(send_again, packed).groupBy("bucket").applyInPandas(_settle(False), found)
 
     new = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
@@ -220,8 +222,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             made = []
-            for text, spans in zip(part.column(index).to_pylist(), part.column(len(names)).to_pylist(), strict=True):
-                data, codes = (text or "").encode("utf-8", "replace"), _codes(spans)
+            for text, spans in zip(part.column(index).to_pylist(), zip(*(part.column(len(names) + k).to_pylist() for k in range(2)), strict=True), strict=True):
+                data, codes = (text or "").encode("utf-8", "replace"), np.concatenate([*map(_codes, spans)])
                 codes = codes[codes & 1 == 0]
                 if not len(codes):
                     made.append((len(data), 0, 0, data))
@@ -234,8 +236,9 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
             columns = [pa.array([m[k] for m in made], kind) for k, (_, kind) in enumerate(new)]
             yield pa.RecordBatch.from_arrays([*part.columns[: len(names)], *columns], names=[*names, *(n for n, _ in new)])
 
-    joined = known.join(gathered(first.union(second)), ["__id", "__mark"], "left").select(*known.columns, "__spans")
-    joined = joined.union(named.where("__id is null").withColumn("__spans", F.lit(None))).select(*names, "__spans")
+    keys, spans = ["__id", "__mark"], ["__spans", "__more"]
+    joined = known.join(first, keys, "left").join(gathered(second, "__more"), keys, "left").select(*known.columns, *spans)
+    joined = joined.union(named.where("__id is null").withColumns(dict.fromkeys(spans, F.lit(None)))).select(*names, *spans)
     schema_out = docs.schema
     for name, kind in zip((n for n, _ in new), ("long", "long", "long", "binary"), strict=True):
         schema_out = type(schema_out)(schema_out.fields).add(name, kind)

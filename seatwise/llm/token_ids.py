@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 #: Words whose ids a task remembers, about 100 MB; rarer words are encoded again when they return.
 REMEMBERED_WORDS = 400_000
@@ -35,3 +36,9 @@ class WordEncoder:
         else:
             table = table | fresh
         return [b"".join(map(table.__getitem__, p)) for p in parts]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process: later tasks find the words that earlier ones met."""
+    return WordEncoder(path)
