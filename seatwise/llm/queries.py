@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.llm.archives import read_archives, write_archives
 from seatwise.llm.batches import held_out, read_table
 from seatwise.llm.decontamination import find_benchmark_passages
 from seatwise.llm.embeddings import link_similar_vectors
@@ -16,6 +18,8 @@ from seatwise.llm.packing import pack_documents
 from seatwise.llm.repeated_passages import cut_repeated_passages
 from seatwise.llm.tokens import count_tokens
 from seatwise.llm.toxicity import fit_toxicity, score_toxicity
+from seatwise.llm.urls import judge_urls
+from seatwise.session import job_dir
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -69,3 +73,19 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
     model = fit_toxicity(docs.join(labels, "doc_id"))
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC packages in the shared folder and read back: size, digest and revisits."""
+    folder = f"{job_dir(spark, 'archives')}/{uuid.uuid4().hex}"
+    packages = write_archives(read_table(spark, data_dir, "pages"), folder)
+    return read_archives(packages, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+#: Hosts with paths that are always or never taken; the longest that fits an address decides.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which page addresses to take, by rules and by the words in their hosts and paths."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
