@@ -192,4 +192,5 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
                         records = []
 
     spans = packages.select("path").mapInArrow(ranges, "path string, start long, length long")
-    return spans.repartition("path", "start").mapInArrow(read, RECORDS)
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spans.repartition(tasks, "path", "start").mapInArrow(read, RECORDS)

@@ -71,8 +71,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    model = fit_toxicity(docs.join(labels, "doc_id"))
-    return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    return score_toxicity(docs, fit_toxicity(docs, labels)).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,23 @@ def _stretches(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.nda
     return first, count, mixed(core[at[new]]), rank
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Integers with their bytes sorted by place: those that are mostly zero compress away."""
+    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _edges(*keys: np.ndarray) -> np.ndarray:
+    """Where a run of equal keys begins, and the end."""
+    changes = np.zeros(max(0, len(keys[0]) - 1), bool)
+    for key in keys:
+        changes |= key[1:] != key[:-1]
+    return np.flatnonzero(np.concatenate([[len(keys[0]) > 0], changes, [True]]))
+
+
 def _packed(owner: np.ndarray, ids: np.ndarray, marks: np.ndarray, start: np.ndarray, count: np.ndarray, key: np.ndarray, bucket: np.ndarray) -> Iterator[dict]:
     """Rows (bucket, ids, entries) after marking what a smaller id among the same entries has."""
     order = np.lexsort((ids[owner], key, bucket))
@@ -88,24 +105,22 @@ def _packed(owner: np.ndarray, ids: np.ndarray, marks: np.ndarray, start: np.nda
     # What is settled needs no comparison and is dealt evenly.
     bucket = np.where(settled, np.arange(len(bucket)) % (bucket.max(initial=0) + 1), bucket)
     order = np.lexsort((owner, bucket))
-    edges = np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) != 0, [True]]))
+    edges = _edges(bucket[order])
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         own = order[a:b]
         owners, sizes = np.unique(owner[own], return_counts=True)
-        step = np.diff(start[own], prepend=0).astype("<i8")
-        parts = [np.where(settled[own], np.uint64(0), key[own]), np.ascontiguousarray(step.view(np.uint8).reshape(-1, 8).T), (count[own] | settled[own] << 7).astype(np.uint8)]
-        yield {"bucket": int(bucket[own[0]]), "ids": ids[owners].tobytes() + np.stack([marks[owners], sizes]).astype(np.int32).tobytes(), "entries": b"".join(p.tobytes() for p in parts)}
+        parts = [np.where(settled[own], np.uint64(0), key[own]), (count[own] | settled[own] << 7).astype(np.uint8)]
+        yield {"bucket": int(bucket[own[0]]), "ids": ids[owners].tobytes() + np.stack([marks[owners], sizes]).astype(np.int32).tobytes(), "entries": b"".join(p.tobytes() for p in parts) + _planes(np.diff(start[own], prepend=0))}
 
 
 def _unpacked(ids: bytes, entries: bytes) -> tuple[np.ndarray, ...]:
     n = len(ids) // 16
     who, (marks, sizes) = np.frombuffer(ids, np.int64, n), np.frombuffer(ids, np.int32, 2 * n, 8 * n).reshape(2, -1)
     n = len(entries) // 17
-    start = np.cumsum(np.ascontiguousarray(np.frombuffer(entries, np.uint8, 8 * n, 8 * n).reshape(8, -1).T).view("<i8").ravel())
-    return np.repeat(who, sizes), np.repeat(marks, sizes), start, np.frombuffer(entries, np.uint8, n, 16 * n), np.frombuffer(entries, np.uint64, n)
+    return np.repeat(who, sizes), np.repeat(marks, sizes), np.cumsum(_from_planes(entries[9 * n :])), np.frombuffer(entries, np.uint8, n, 8 * n), np.frombuffer(entries, np.uint64, n)
 
 
-def _settle(by_core: bool):
+def _settle(by_core: bool, buckets: int):
     """Spans of each document that a smaller one has (even codes), or that need the next round (odd codes)."""
     def settle(part: pd.DataFrame) -> pd.DataFrame:
         ids, marks, start, count, key = map(np.concatenate, zip(*map(_unpacked, part["ids"], part["entries"]), strict=True))
@@ -125,16 +140,38 @@ def _settle(by_core: bool):
         chosen = np.concatenate([np.flatnonzero(known), order[repeated], order[next_round]])
         code = (start[chosen] << 8) | (count[chosen] << 1)
         code[len(code) - int(next_round.sum()) :] |= 1
-        order = np.lexsort((marks[chosen], ids[chosen]))
-        who, mark, code = ids[chosen][order], marks[chosen][order], code[order]
-        edges = np.flatnonzero(np.concatenate([[True], (who[1:] != who[:-1]) | (mark[1:] != mark[:-1]), [True]])) if len(who) else np.zeros(1, np.int64)
-        return pd.DataFrame({"id": who[edges[:-1]], "mark": mark[edges[:-1]], "spans": [code[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]})
+        # Spans go back to their documents by way of as many tasks as there are buckets.
+        home = (mixed(ids[chosen].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((marks[chosen], ids[chosen], home))
+        home, who, mark, code = home[order], ids[chosen][order], marks[chosen][order], code[order]
+        edges = _edges(home)
+        made = []
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            runs = _edges(who[a:b], mark[a:b])
+            heads = a + runs[:-1]
+            made.append((int(home[a]), who[heads].tobytes() + np.stack([mark[heads], np.diff(runs)]).astype(np.int32).tobytes(), _planes(code[a:b])))
+        return pd.DataFrame(made, columns=["home", "ids", "spans"])
 
     return settle
 
 
-def _codes(spans: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(spans or ()), np.int64)
+def _by_document(part: pd.DataFrame) -> pd.DataFrame:
+    """One row per document with all its spans."""
+    who, marks = [], []
+    for packed in part["ids"]:
+        n = len(packed) // 16
+        mark, sizes = np.frombuffer(packed, np.int32, 2 * n, 8 * n).reshape(2, -1)
+        who.append(np.repeat(np.frombuffer(packed, np.int64, n), sizes))
+        marks.append(np.repeat(mark, sizes))
+    who, marks, code = map(np.concatenate, (who, marks, [*map(_from_planes, part["spans"])]))
+    order = np.lexsort((marks, who))
+    who, marks, code = who[order], marks[order], code[order]
+    edges = _edges(who, marks)
+    return pd.DataFrame({"__id": who[edges[:-1]], "__mark": marks[edges[:-1]], "spans": [code[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]})
+
+
+def _codes(spans: bytes | None) -> np.ndarray:
+    return np.frombuffer(spans or b"", np.int64)
 
 
 def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,14 +245,17 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
                 yield pa.RecordBatch.from_pylist(list(_packed(who, ids, marks, start, np.ones(len(who), np.int64), key, bucket)), schema)
 
-    packed, found = "bucket long, ids binary, entries binary", "id long, mark int, spans binary"
-    gathered = lambda spans, name: spans.groupBy(F.col("id").alias("__id"), F.col("mark").alias("__mark")).agg(F.collect_list("spans").alias(name))
+    packed = "bucket long, ids binary, entries binary"
+
+    def settled(sent: DataFrame, by_core: bool, name: str) -> DataFrame:
+        spans = sent.groupBy("bucket").applyInPandas(_settle(by_core, buckets), "home long, ids binary, spans binary")
+        return spans.groupBy("home").applyInPandas(_by_document, "__id long, __mark int, spans binary").withColumnRenamed("spans", name)
+
     with shuffles_removed(docs.sparkSession):
-        first = known.select("__id", "__mark", text_col).mapInArrow(send, packed).groupBy("bucket").applyInPandas(_settle(True), found)
-        first = gathered(first, "__spans").checkpoint()
+        first = settled(known.select("__id", "__mark", text_col).mapInArrow(send, packed), True, "__spans").checkpoint()
     # Both joins read the same columns, so that Spark shuffles the texts once.
     opened = known.join(first, ["__id", "__mark"]).select(*known.columns, "__spans")
-    second = opened.mapInArrow(send_again, packed).groupBy("bucket").applyInPandas(_settle(False), found)
+    second = settled(opened.mapInArrow(send_again, packed), False, "__more")
 
     new = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
 
@@ -237,7 +277,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([*part.columns[: len(names)], *columns], names=[*names, *(n for n, _ in new)])
 
     keys, spans = ["__id", "__mark"], ["__spans", "__more"]
-    joined = known.join(first, keys, "left").join(gathered(second, "__more"), keys, "left").select(*known.columns, *spans)
+    joined = known.join(first, keys, "left").join(second, keys, "left").select(*known.columns, *spans)
     joined = joined.union(named.where("__id is null").withColumns(dict.fromkeys(spans, F.lit(None)))).select(*names, *spans)
     schema_out = docs.schema
     for name, kind in zip((n for n, _ in new), ("long", "long", "long", "binary"), strict=True):

@@ -7,12 +7,23 @@ from functools import lru_cache
 
 #: Words whose ids a task remembers, about 100 MB; rarer words are encoded again when they return.
 REMEMBERED_WORDS = 400_000
+#: Words encoded in one call.
+BLOCK = 4096
+
+
+def _split(word: str) -> tuple[str, str]:
+    """The word in lower case, as the tokenizer reads it, and a punctuation mark that ends it.
+
+    A capital sigma stays: at the end of a word it has another lower-case form here than there.
+    """
+    word = word if "Σ" in word else word.lower()
+    return (word[:-1], word[-1]) if word[-1:] in (",", ".", "!", "?") and word[-2:-1].isalpha() else (word, "")
 
 
 class WordEncoder:
     """Ids as little-endian 32-bit bytes.
 
-    For tokenizers that drop white space, a text's ids are those of its blank-separated parts in
+    For tokenizers that fold case, drop white space and part letters from marks, a text's ids are those of its blank-separated parts in
     order, so that frequent parts are looked up instead of encoded.
     """
 
@@ -27,9 +38,15 @@ class WordEncoder:
         import numpy as np
 
         parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*parts) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(new, found, strict=True)}
+        new = {word: _split(word) for word in set().union(*parts) - self.known.keys()}
+        wanted = list({piece for pieces in new.values() for piece in pieces} - self.known.keys())
+        fresh = {}
+        for at in range(0, len(wanted), BLOCK):
+            block = wanted[at : at + BLOCK]
+            found = self.tokenizer.encode_batch_fast(block, add_special_tokens=False)
+            fresh |= {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(block, found, strict=True)}
+        ids = lambda piece: fresh[piece] if piece in fresh else self.known[piece]
+        fresh |= {word: ids(core) + ids(mark) for word, (core, mark) in new.items()}
         table = self.known
         if len(table) + len(fresh) <= REMEMBERED_WORDS:
             table.update(fresh)

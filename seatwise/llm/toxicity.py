@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.batches import append_columns, slices
+from seatwise.llm.shingles import shingle_set
 
 #: Words that aim a clause at someone, turn it around, report it or threaten, in four languages.
 TARGETS = frozenset("you your yours u he she they them him her du dich dir ihr euch tu te toi vous usted ustedes ti".split())
@@ -33,6 +34,8 @@ REACH = 3
 STEMS = (4, 5, 6)
 #: Terms that the learned list holds at most, the strongest first, and texts a term must occur in.
 MAX_TERMS, MIN_TEXTS = 50_000, 5
+#: Labelled texts that a model is fitted to at most, drawn by a hash of their ids.
+SAMPLE = 20_000
 KINDS = ("insult", "aimed insult", "negated insult", "reported insult", "threat", "aimed threat", "negated threat", "reported threat")
 
 _CLAUSE = re.compile(r"[.!?;:\n]+")
@@ -72,19 +75,30 @@ class ToxicityModel:
                     total[4 * threat + kind] += 1.0 if threat else known[word]
         return total
 
+    def features(self, text: str | None) -> np.ndarray:
+        return np.minimum(self.matches(text) / 5, 3)
+
     def score(self, text: str | None) -> float:
-        z = float(np.minimum(self.matches(text), 50) @ np.array(self.weights)) + self.bias
+        z = float(self.features(text) @ np.array(self.weights)) + self.bias
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, z))))
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from every row with a text and a label of 0 or 1; repeated texts count once.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Learn from texts of ``docs`` whose id has a label of 0 or 1 in ``labels``, ``sample`` of them at most.
 
-    Texts of a term are counted on the executors. At most ``MAX_TERMS`` terms and one row of sums per
-    kind of match and label reach the driver.
+    Copies and most near copies of a text count once. Terms are counted on the executors; at most
+    ``MAX_TERMS`` of them and eight numbers per text of the sample reach the driver.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    rows = rows.withColumn("key", F.xxhash64("text")).dropDuplicates(["key"]).drop("key").checkpoint()
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
+    drawn = known.orderBy(F.xxhash64("id"), "id").limit(sample)  # few enough to broadcast
+    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(drawn), "id").select("text", "toxic")
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            least = [int(s.min() >> np.uint64(1)) if len(s := shingle_set(t)) else 0 for t in part.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(least, pa.int64())], names=["text", "toxic", "key"])
+
+    rows = found.mapInArrow(keyed, "text string, toxic int, key long").dropDuplicates(["key"]).drop("key").checkpoint()
     texts = dict(rows.groupBy("toxic").count().collect())
     if len(texts) < 2:
         return ToxicityModel(bias=-3.0 if 0 in texts or not texts else 3.0)
@@ -102,32 +116,31 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     strong = counted.where(F.col("toxic") >= MIN_TEXTS).withColumn("odds", odds).where("odds > 3").orderBy(F.desc("odds"), "term").limit(MAX_TERMS)
     model = ToxicityModel({r.term: r.odds for r in strong.collect()})
 
-    # Weights: logistic regression on the matches, whose few distinct sums of gradients come from the executors.
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = np.array([np.minimum(np.round(model.matches(t)), 50) for t in part.column(0).to_pylist()]).reshape(-1, len(KINDS))
-            yield pa.RecordBatch.from_arrays([part.column(1), *(pa.array(found[:, k]) for k in range(len(KINDS)))], names=["toxic", *(f"m{k}" for k in range(len(KINDS)))])
-
-    columns = [f"m{k}" for k in range(len(KINDS))]
-    data = rows.mapInArrow(features, "toxic int, " + ", ".join(f"{c} double" for c in columns)).checkpoint()
-    theta = np.array([*model.weights, model.bias])
-    for _ in range(6):  # Newton steps with a small ridge
-        z = sum((F.col(c) * float(w) for c, w in zip(columns, theta[:-1], strict=True)), F.lit(float(theta[-1])))
-        p = 1 / (1 + F.exp(-z))
-        x = [*map(F.col, columns), F.lit(1.0)]
-        sums = data.agg(*(F.sum((F.col("toxic") - p) * a) for a in x), *(F.sum(p * (1 - p) * a * b) for i, a in enumerate(x) for b in x[i:])).first()
-        size = len(x)
-        hessian = np.zeros((size, size))
-        hessian[np.triu_indices(size)] = sums[size:]
-        hessian = hessian + np.triu(hessian, 1).T + np.eye(size)
-        step = np.linalg.solve(hessian, np.array(sums[:size]) - theta)
-        theta = theta + step
-        if np.abs(step).max() < 1e-3:
-            break
+            yield pa.RecordBatch.from_arrays([part.column(1), pa.array([model.features(t).tolist() for t in part.column(0).to_pylist()])], names=["toxic", "x"])
+
+    data = rows.mapInArrow(features, "toxic int, x array<double>").toPandas()  # SAMPLE rows at most
+    x = np.column_stack([np.array(data["x"].tolist()), np.ones(len(data))])
+    theta = fit_logistic(x, data["toxic"].to_numpy(float), np.array([*model.weights, model.bias]))
     model.weights, model.bias = tuple(theta[:-1]), float(theta[-1])
     return model
 
 
+def fit_logistic(x: np.ndarray, y: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Newton steps with a small ridge, halved until the loss falls."""
+    loss = lambda w: np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ w)).sum() + w @ w / 2
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ theta, -500, 500)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(theta)), x.T @ (y - p) - theta)
+        while loss(theta + step) > loss(theta) and np.abs(step).max() > 1e-6:
+            step = step / 2
+        theta = theta + step
+        if np.abs(step).max() < 1e-4:
+            break
+    return theta
+
+
 def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """``df`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5), replacing columns of those names.
 
