@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 
+import numpy as np
+
 #: Words whose ids a task remembers, about 100 MB; rarer words are encoded again when they return.
 REMEMBERED_WORDS = 400_000
 #: Words encoded in one call.
@@ -32,27 +34,37 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        import numpy as np
-
         parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = {word: _split(word) for word in set().union(*parts) - self.known.keys()}
         wanted = list({piece for pieces in new.values() for piece in pieces} - self.known.keys())
         fresh = {}
         for at in range(0, len(wanted), BLOCK):
-            block = wanted[at : at + BLOCK]
-            found = self.tokenizer.encode_batch_fast(block, add_special_tokens=False)
-            fresh |= {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(block, found, strict=True)}
+            fresh |= self._encoded(wanted[at : at + BLOCK])
         ids = lambda piece: fresh[piece] if piece in fresh else self.known[piece]
         fresh |= {word: ids(core) + ids(mark) for word, (core, mark) in new.items()}
-        table = self.known
-        if len(table) + len(fresh) <= REMEMBERED_WORDS:
-            table.update(fresh)
-        else:
-            table = table | fresh
-        return [b"".join(map(table.__getitem__, p)) for p in parts]
+        if len(self.known) + len(fresh) <= REMEMBERED_WORDS:
+            self.known.update(fresh)
+            return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        fresh |= {word: self.known[word] for word in set().union(*parts) - fresh.keys()}
+        return [b"".join(map(fresh.__getitem__, p)) for p in parts]
+
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word. Words of letters only go through the tokenizer as one text, and come apart where tokens end words."""
+        plain, found = [w for w in words if w.isalpha()], {}
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)
+            if len(ends) == len(plain):
+                data = ids.tobytes()
+                found = {word: data[a:b] for word, a, b in zip(plain, [0, *ends[:-1].tolist()], ends.tolist(), strict=True)}
+        rest = [w for w in words if w not in found]
+        encodings = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        return found | {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(rest, encodings, strict=True)}
 
 
 @lru_cache(maxsize=1)
