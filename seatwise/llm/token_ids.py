@@ -13,15 +13,6 @@ REMEMBERED_WORDS = 400_000
 BLOCK = 4096
 
 
-def _split(word: str) -> tuple[str, str]:
-    """The word in lower case, as the tokenizer reads it, and a punctuation mark that ends it.
-
-    A capital sigma stays: at the end of a word it has another lower-case form here than there.
-    """
-    word = word if "Σ" in word else word.lower()
-    return (word[:-1], word[-1]) if word[-1:] in (",", ".", "!", "?") and word[-2:-1].isalpha() else (word, "")
-
-
 class WordEncoder:
     """Ids as little-endian 32-bit bytes.
 
@@ -40,28 +31,32 @@ class WordEncoder:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = {word: _split(word) for word in set().union(*parts) - self.known.keys()}
-        wanted = list({piece for pieces in new.values() for piece in pieces} - self.known.keys())
-        fresh = {}
-        for at in range(0, len(wanted), BLOCK):
-            fresh |= self._encoded(wanted[at : at + BLOCK])
-        ids = lambda piece: fresh[piece] if piece in fresh else self.known[piece]
-        fresh |= {word: ids(core) + ids(mark) for word, (core, mark) in new.items()}
-        if len(self.known) + len(fresh) <= REMEMBERED_WORDS:
-            self.known.update(fresh)
-            return [b"".join(map(self.known.__getitem__, p)) for p in parts]
-        fresh |= {word: self.known[word] for word in set().union(*parts) - fresh.keys()}
-        return [b"".join(map(fresh.__getitem__, p)) for p in parts]
+        new = list(set().union(*parts) - self.known.keys())
+        fresh = {"": b""}
+        for at in range(0, len(new), BLOCK):
+            fresh |= self._encoded(new[at : at + BLOCK])
+        known = self.known
+        if len(known) + len(fresh) <= REMEMBERED_WORDS:
+            known.update(fresh)
+            return [b"".join(map(known.__getitem__, p)) for p in parts]
+        return [b"".join([known.get(word) or fresh[word] for word in p]) for p in parts]
 
     def _encoded(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word. Words of letters only go through the tokenizer as one text, and come apart where tokens end words."""
-        plain, found = [w for w in words if w.isalpha()], {}
-        if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        """Ids of each word.
+
+        Words of letters only, and those with one mark behind, go through the tokenizer as one text. It
+        comes apart where tokens end a word: once for the letters and once for the mark.
+        """
+        plain = [w for w in words if w.isalpha()]
+        marked = [w for w in words if w[-1] in ",.!?" and w[:-1].isalpha()]
+        found = {}
+        if plain or marked:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain + marked)], add_special_tokens=False)[0].ids, "<u4")
             ends = 4 * (np.flatnonzero(self.ends[ids]) + 1)
-            if len(ends) == len(plain):
+            if len(ends) == len(plain) + 2 * len(marked):
+                ends = np.concatenate([ends[: len(plain)], ends[len(plain) + 1 :: 2]]).tolist()
                 data = ids.tobytes()
-                found = {word: data[a:b] for word, a, b in zip(plain, [0, *ends[:-1].tolist()], ends.tolist(), strict=True)}
+                found = {word: data[a:b] for word, a, b in zip(plain + marked, [0, *ends[:-1]], ends, strict=True)}
         rest = [w for w in words if w not in found]
         encodings = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
         return found | {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(rest, encodings, strict=True)}
