@@ -44,7 +44,7 @@ def trigram_counts(text: str) -> np.ndarray:
 def codewords(languages: int) -> np.ndarray:
     """A +1/-1 row per language: all distinct splits for up to six languages, else a fixed random code."""
     if languages <= 6:
-        splits = np.arange(1, max(2, 1 << (languages - 1)))
+        splits = np.arange(1, max(2, 1 << max(0, languages - 1)))
         return np.where((splits >> np.arange(languages)[:, None]) & 1, 1, -1)
     draw = np.random.default_rng(languages)
     bits = int(np.ceil(10 * np.log2(languages)))
