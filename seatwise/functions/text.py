@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # One CSV field: either a double-quoted run (a doubled quote stands for one quote)
-# or anything up to the next comma. Each match starts at the line start or a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# or anything up to the next comma. Each field follows a comma (the line gets one in front),
+# so no match is empty; possessive runs keep long quoted fields off the matcher's stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 # Integer text: optional minus and digits only (the 64-bit range is checked by the cast).
 _BIGINT_TEXT = r"^-?[0-9]+$"
@@ -25,7 +26,7 @@ def csv_fields(line) -> Column:
     Enclosing quotes are removed and a doubled quote inside a quoted field becomes
     one quote. An empty field becomes null. No trimming or case change.
     """
-    raw = F.regexp_extract_all(_col(line), F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -84,7 +85,7 @@ def normalize_name(name) -> Column:
     Unicode case folding applied (``str.casefold``; Spark's ``lower`` only maps
     case, e.g. it keeps a final sigma and 'ß'). Runs as an Arrow-batched pandas UDF.
     """
-    return _casefold(F.regexp_replace(F.trim(_col(name)), r"\s+", " "))
+    return _casefold(F.trim(F.regexp_replace(_col(name), r"\s+", " ")))
 
 
 def _casefold_series(s):

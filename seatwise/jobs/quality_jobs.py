@@ -7,6 +7,8 @@ from seatwise.jobs import inputs
 from seatwise.operators import checks, cleaning, identity, intervals, profiling
 from seatwise.plans.usage import booking_users
 from seatwise.sources import csv_lines, tables
+from seatwise.sources.store import ParquetStore
+from seatwise.session import job_dir
 
 
 def profile_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +29,16 @@ def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table and column of the three exports: rows, nulls and distinct values."""
+    """Profile the three exports and store it: columns, repeated keys and category values.
+
+    Returns the stored column profile: rows, nulls and distinct values per table and column.
+    """
     from seatwise.plans.pipeline import profile_exports
 
-    return profile_exports(spark, data_dir)["columns"]
+    store = ParquetStore(spark, job_dir(spark, "profile"))
+    for name, df in profile_exports(spark, data_dir).items():
+        store.write(name, df)
+    return store.read("columns")
 
 
 def orphan_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +94,4 @@ def parse_upload_with_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     """Judge every delivered line; accepted lines load typed per kind, rejected ones go to quarantine."""
     from seatwise.plans.pipeline import load_deliveries
 
-    return load_deliveries(spark, tables.read_upload_lines(spark, data_dir))
+    return load_deliveries(spark, tables.read_upload_lines(spark, data_dir), ParquetStore(spark, job_dir(spark, "deliveries")))

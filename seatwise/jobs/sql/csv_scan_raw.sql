@@ -1,6 +1,6 @@
 WITH raw AS (
     SELECT file_name, line_no, line,
-           regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS parts
+           regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS parts
     FROM upload_lines WHERE line_no > 1 AND line <> ''
 ), fields AS (
     SELECT file_name, line_no, line, len(parts) AS n_fields,

@@ -1,6 +1,6 @@
 WITH raw AS (
     SELECT file_name, line_no, line,
-           regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS parts
+           regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS parts
     FROM upload_lines WHERE line_no > 1 AND line <> ''
 ), fields AS (
     SELECT file_name, line_no, line, len(parts) AS n_fields,
@@ -8,7 +8,7 @@ WITH raw AS (
                                               THEN replace(p[2:len(p) - 1], '""', '"') ELSE p END, '')) AS f
     FROM raw
 ), hdr AS (
-    SELECT file_name, len(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) AS n_header
+    SELECT file_name, len(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)) AS n_header
     FROM upload_lines WHERE line_no = 1
 ), j AS (
     SELECT fields.*, hdr.n_header,

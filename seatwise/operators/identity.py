@@ -1,47 +1,27 @@
-"""Company identity: ids linked through shared (normalised) names, as connected groups.
-
-Connected components by iterative minimum-label propagation over the bipartite
-graph of ids and name forms: each round, every name takes the smallest label of
-its ids and every id the smallest label of its names. Each round's labels are
-written as a reliable checkpoint (lineage stays one round long and a lost
-executor recomputes from there). Rounds stop when no label changes; the number of
-rounds is bounded by the longest chain of links, and each round is two
-aggregations with map-side combining, so a name shared by very many ids is no
-hot spot.
-"""
+"""Company identity: ids linked through shared (normalised) names, as connected groups."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions import normalize_name
+from seatwise.operators.components import connected_components
+
 
+def identity_groups(company_clean: DataFrame) -> DataFrame:
+    """(company_id, group_id, group_size): group_id is the smallest id of the group.
 
-def identity_groups(company_clean: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(company_id, group_id, group_size): group_id is the smallest id of the group."""
+    Each name links its ids to the smallest of them, so a name that very many ids share adds one
+    link per id. Chains of names of any length resolve.
+    """
     ids = company_clean.select("company_id").distinct()
-    links = (
+    named = (
         company_clean.where(F.col("company_name").isNotNull())
         .select("company_id", normalize_name(F.col("company_name")).alias("form"))
         .distinct()
         .checkpoint(eager=True)
     )
-    labels = ids.select("company_id", F.col("company_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_form = links.join(labels, "company_id").groupBy("form").agg(F.min("label").alias("form_label"))
-        proposed = links.join(by_form, "form").groupBy("company_id").agg(F.min("form_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "company_id", "left")
-            .select(
-                "company_id",
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                (F.coalesce("proposed", "label") < F.col("label")).alias("changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        labels = updated.select("company_id", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select("company_id", F.col("label").alias("group_id"), "group_size")
+    links = named.join(named.groupBy("form").agg(F.min("company_id").alias("first")), "form").select("company_id", "first")
+    found = connected_components(links, "company_id", "first").toDF("company_id", "group_id")
+    labels = ids.join(found, "company_id", "left").withColumn("group_id", F.coalesce("group_id", "company_id"))
+    sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "group_id").select("company_id", "group_id", "group_size")

@@ -5,6 +5,7 @@ results are small DataFrames, never printed or collected.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,25 +36,18 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, row_count, null_count, distinct_count) for every column.
 
-    Distinct counts are exact and compare values as stored.
+    Distinct counts are exact and compare values as stored. Each column is grouped by itself: a
+    pass reads one column, and repeated values shrink before the shuffle.
     """
-    aggs = [F.count("*").alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-    wide = df.agg(*aggs)
-    entries = ", ".join(f"'{c}', `n_{c}`, `d_{c}`" for c in df.columns)
-    return wide.select(
-        F.lit(table_name).alias("table_name"),
-        F.expr(f"stack({len(df.columns)}, {entries}) AS (column_name, null_count, distinct_count)"),
-        F.col("_rows").alias("row_count"),
-    ).select(
-        "table_name",
-        "column_name",
-        F.col("row_count").cast("bigint"),
-        F.col("null_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"),
-    )
+    def profile(name: str) -> DataFrame:
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "row_count", "null_count", "distinct_count")
+
+    return reduce(DataFrame.union, map(profile, df.columns))
 
 
 def schema_report(raw: DataFrame, declared: T.StructType) -> DataFrame:

@@ -24,8 +24,6 @@ CALENDAR_START = dt.date(2022, 10, 1)
 CALENDAR_END = dt.date(2023, 5, 30)
 AS_OF = dt.date(2023, 5, 31)
 
-# Above this many days the calendar is not broadcast to joins (about 27 years).
-MAX_BROADCAST_CALENDAR_DAYS = 10_000
 
 
 def _as_date(d) -> dt.date:
@@ -161,11 +159,3 @@ def report_fact(booking: DataFrame, users: DataFrame) -> DataFrame:
         F.col("b.booking_id").alias("booking_id"),
         utc_date(F.col("b.created_at")).alias("created_date"),
     )
-
-
-def calendar_for_join(calendar: DataFrame, days: int | None) -> DataFrame:
-    """The calendar's date column, broadcast when its known day count is small."""
-    cal = calendar.select("date")
-    if days is not None and days <= MAX_BROADCAST_CALENDAR_DAYS:
-        return F.broadcast(cal)
-    return cal

@@ -108,18 +108,16 @@ def export_fact_by_month(fact: DataFrame, store: ParquetStore, name: str = "fact
     return back.groupBy("booking_month").agg(F.count("*").alias("row_count"))
 
 
-def load_deliveries(spark: SparkSession, lines: DataFrame, store: ParquetStore | None = None) -> DataFrame:
-    """Judge every delivered line. With a store, write accepted lines typed (one table per
+def load_deliveries(spark: SparkSession, lines: DataFrame, store: ParquetStore) -> DataFrame:
+    """Judge every delivered line; write accepted lines typed (a table ``delivered_<kind>`` per
     file kind) and rejected lines with their text and reason to ``quarantine``.
 
     Returns (file_name, line_no, accepted, reason).
     """
-    judged = csv_lines.judge(csv_lines.split_lines(lines))
-    if store is not None:
-        judged = judged.checkpoint(eager=True)
-        for kind in schemas.FILE_KINDS:
-            store.write(f"delivered_{kind}", csv_lines.accepted_rows(judged, kind))
-        store.write("quarantine", csv_lines.quarantine_rows(judged))
+    judged = csv_lines.judge(csv_lines.split_lines(lines)).checkpoint(eager=True)
+    for kind in schemas.FILE_KINDS:
+        store.write(f"delivered_{kind}", csv_lines.accepted_rows(judged, kind))
+    store.write("quarantine", csv_lines.quarantine_rows(judged))
     return judged.select("file_name", "line_no", "accepted", "reason")
 
 

@@ -1,10 +1,14 @@
--- Users of active companies whose first booking came more than :days days after sign-up.
-SELECT fb.user_id, fb.company_id, c.company_name
-FROM (
-    SELECT user_id, company_id, MIN(created_date) AS first_booking_date
+-- Who needed more than :days days from sign-up to a first booking, at active companies.
+-- Bookings shrink to one row per user before anything is joined.
+WITH started AS (
+    SELECT user_id, MIN(created_date) AS first_day, MIN(company_id) AS employer
     FROM fact_booking
-    GROUP BY user_id, company_id
-) fb
-JOIN dim_user u ON fb.user_id = u.userID
-JOIN dim_company c ON fb.company_id = c.company_id
-WHERE datediff(fb.first_booking_date, u.created) > :days
+    GROUP BY user_id
+), late AS (
+    SELECT user_id, employer
+    FROM dim_user
+    JOIN started ON user_id = userID AND first_day > date_add(created, :days)
+)
+SELECT user_id, employer AS company_id, company_name
+FROM late
+JOIN dim_company ON dim_company.company_id = employer
