@@ -92,7 +92,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task, seen = word_encoder(tokenizer_path), TaskContext.get().partitionId(), np.zeros(max_tokens + 1, np.int64)
-        for part in slices(batches):
+        for part in slices(batches, 2048):  # larger slices meet more rare words twice
             rows, made = [], []
             for row, ids in enumerate(encode(part.column(1).to_pylist())):
                 ids += end

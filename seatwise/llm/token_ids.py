@@ -7,8 +7,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words whose ids a task remembers, about 100 MB; rarer words are encoded again when they return.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a task remembers, about 150 MB; rarer words are encoded again when they return.
+REMEMBERED_WORDS = 600_000
 #: Words encoded in one call.
 BLOCK = 4096
 
