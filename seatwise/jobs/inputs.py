@@ -1,10 +1,12 @@
 """Building blocks the jobs share: cleaned exports, transforms, dimensions and facts."""
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.operators import cleaning, star, transform
+from seatwise.session import stored
 from seatwise.sources import tables
 
 
@@ -46,8 +48,11 @@ def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star(booking: DataFrame, company: DataFrame, users: DataFrame, spark: SparkSession,
                start=star.CALENDAR_START, end=star.CALENDAR_END, status_from: str = "user") -> Star:
-    """Clean and transform the three exports and define the star schema over them."""
-    booking_c = cleaning.clean_booking(booking)
+    """Clean and transform the three exports and define the star schema over them.
+
+    The cleaned bookings are stored once: the fact and both status dimensions read them.
+    """
+    booking_c = stored(cleaning.clean_booking(booking), "booking")
     booking_t = transform.transform_booking(booking_c)
     users_t = transform.transform_users(cleaning.clean_users(users))
     company_t = transform.transform_company(cleaning.clean_company(company))
@@ -76,9 +81,9 @@ def star_from_dir(spark: SparkSession, data_dir: str, status_from: str = "user")
     )
 
 
-def report_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(user_id, company_id, booking_id, created_date) of the booking fact, on the lean path."""
-    return star.report_fact(tables.read_booking(spark, data_dir), tables.read_users(spark, data_dir))
+def booking_days(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
+    """Bookings of the fact by user and day: (user_id, company_id, created_date, bookings)."""
+    return star.booking_days(tables.read_booking(spark, data_dir), tables.read_users(spark, data_dir), until)
 
 
 def users_t(spark: SparkSession, data_dir: str) -> DataFrame:

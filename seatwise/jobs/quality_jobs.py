@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise import schemas
+from seatwise.functions import confirmed
 from seatwise.jobs import inputs
 from seatwise.operators import checks, cleaning, identity, intervals, profiling
-from seatwise.plans.usage import booking_users
-from seatwise.session import job_dir
+from seatwise.session import job_dir, stored
 from seatwise.sources import csv_lines, tables
 from seatwise.sources.store import ParquetStore
 
@@ -61,23 +61,22 @@ def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(inputs.clean_company(spark, data_dir))
 
 
-def _confirmed_booking_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    from seatwise.functions import confirmed
-
-    bu = booking_users(inputs.clean_booking(spark, data_dir), inputs.clean_users(spark, data_dir))
-    return bu.where(confirmed("status"))
+def _reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed bookings that occupy a desk for some time, with the user's company."""
+    held = intervals.valid_intervals(inputs.booking_users(spark, data_dir).where(confirmed("status")))
+    return held.select("user_id", "booking_id", "company_id", "booking_start_time", "booking_end_time")
 
 
 def overlapping_user_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.overlapping_pairs(_confirmed_booking_users(spark, data_dir))
+    return intervals.overlapping_pairs(stored(_reservations(spark, data_dir), "reservations"))
 
 
 def peak_concurrent_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.peak_concurrency(_confirmed_booking_users(spark, data_dir))
+    return intervals.peak_concurrency(stored(_reservations(spark, data_dir), "reservations"))
 
 
 def hourly_desk_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.hourly_occupancy(_confirmed_booking_users(spark, data_dir))
+    return intervals.hourly_occupancy(_reservations(spark, data_dir))
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:

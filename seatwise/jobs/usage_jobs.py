@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwise.jobs import inputs
 from seatwise.operators import cleaning
 from seatwise.plans import usage
+from seatwise.session import stored
 from seatwise.sources import tables
 
 
@@ -32,19 +33,19 @@ def booking_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_companies_by_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with most bookings created in March 2023."""
-    return usage.top_companies(inputs.report_fact(spark, data_dir), dt.date(2023, 3, 1), dt.date(2023, 3, 31), 10)
+    return usage.top_companies(inputs.booking_days(spark, data_dir), dt.date(2023, 3, 1), dt.date(2023, 3, 31), 10)
 
 
 def top_users_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.top_users_per_company(inputs.report_fact(spark, data_dir), 3)
+    return usage.top_users_per_company(inputs.booking_days(spark, data_dir), 3)
 
 
 def booking_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.booking_day_streaks(inputs.report_fact(spark, data_dir), 5)
+    return usage.booking_day_streaks(inputs.booking_days(spark, data_dir), 5)
 
 
 def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.approx_daily_unique_users(inputs.report_fact(spark, data_dir))
+    return usage.approx_daily_unique_users(inputs.booking_days(spark, data_dir))
 
 
 def approx_top_booking_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def approx_top_booking_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_booking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.stratified_sample(inputs.booking_users(spark, data_dir), 0.01, seed=17)
+    return usage.stratified_sample(stored(inputs.booking_users(spark, data_dir), "booking_users"), 0.01, seed=17)
 
 
 def cancellation_rate_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ buckets, so a user or company with a huge share of the bookings is still spread
 over many tasks, and no pair of bookings is ever materialised.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions import hour_start_utc, utc_date
+from seatwise.functions.dates import MICROS_PER_HOUR
 from seatwise.operators.sequence import bucketed_prefix_sums
 
 
@@ -36,11 +37,10 @@ def overlapping_pairs(bookings: DataFrame) -> DataFrame:
     iv = valid_intervals(bookings).select(
         "user_id", "booking_id", F.col("booking_start_time").alias("s"), F.col("booking_end_time").alias("e")
     )
-    starts = iv.select("user_id", "booking_id", F.col("s").alias("t"), F.lit(1).alias("kind"), "e",
-                       F.lit(1).alias("is_start"), F.lit(0).alias("is_end"))
-    ends = iv.select("user_id", "booking_id", F.col("e").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("timestamp").alias("e"),
-                     F.lit(0).alias("is_start"), F.lit(1).alias("is_end"))
-    events = starts.unionByName(ends).withColumn("hour", hour_start_utc("t"))
+    start = F.struct(F.col("s").alias("t"), F.lit(1).alias("kind"), F.col("e"), F.lit(1).alias("is_start"), F.lit(0).alias("is_end"))
+    end = F.struct(F.col("e").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("timestamp").alias("e"),
+                   F.lit(0).alias("is_start"), F.lit(1).alias("is_end"))
+    events = iv.select("user_id", "booking_id", F.inline(F.array(start, end))).withColumn("hour", hour_start_utc("t"))
     order = [F.col("t"), F.col("kind"), F.col("booking_id")]
     counted = bucketed_prefix_sums(
         events, ["user_id"], "hour", order, ["is_start", "is_end"], next_value="t", next_where=F.col("kind") == 1
@@ -72,24 +72,39 @@ def peak_concurrency(bookings: DataFrame) -> DataFrame:
         utc_date("booking_start_time").alias("day"),
         F.col("booking_start_time").alias("s"), F.col("booking_end_time").alias("e"),
     )
-    counts = iv.groupBy("company_id", "day").agg(F.count("*").alias("bookings"))
-    events = iv.select("company_id", "day", "user_id", "booking_id", F.col("s").alias("t"), F.lit(1).alias("delta")).unionByName(
-        iv.select("company_id", "day", "user_id", "booking_id", F.col("e").alias("t"), F.lit(-1).alias("delta"))
-    ).withColumn("hour", hour_start_utc("t"))
+    changes = F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("delta")), F.struct(F.col("e").alias("t"), F.lit(-1).alias("delta")))
+    events = iv.select("company_id", "day", "user_id", "booking_id", F.inline(changes)).withColumn("hour", hour_start_utc("t"))
     order = [F.col("t"), F.col("delta"), F.col("user_id"), F.col("booking_id")]
     running = bucketed_prefix_sums(events, ["company_id", "day"], "hour", order, ["delta"])
-    peaks = running.groupBy("company_id", "day").agg(F.max(F.col("delta_before") + F.col("delta")).cast("bigint").alias("peak"))
-    return counts.join(peaks, ["company_id", "day"], "inner").select("company_id", "day", "bookings", "peak")
+    return running.groupBy("company_id", "day").agg(
+        F.count_if(F.col("delta") == 1).alias("bookings"),
+        F.max(F.col("delta_before") + F.col("delta")).cast("bigint").alias("peak"),
+    )
+
+
+#: Hours that one row expands to at most.
+BLOCK_HOURS = 4096
 
 
 def hourly_occupancy(bookings: DataFrame) -> DataFrame:
     """Per company and UTC clock hour: intervals that intersect the hour with positive length.
 
-    Each interval expands to the hours it touches (its duration in hours, plus
-    one), then a map-side-combined count per (company, hour).
+    An interval adds one in its first hour and takes it away after its last. Running sums over a
+    company's distinct hours give spans of equal occupancy, which are expanded to hours at the end,
+    so the work does not grow with the length of single reservations.
     """
     iv = valid_intervals(bookings).where(F.col("company_id").isNotNull())
     first = hour_start_utc("booking_start_time")
-    last = hour_start_utc(F.col("booking_end_time") - F.expr("INTERVAL 1 MICROSECOND"))
-    hours = iv.select("company_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return hours.groupBy("company_id", "hour_start").agg(F.count("*").alias("occupied"))
+    after = hour_start_utc(F.col("booking_end_time") - F.expr("INTERVAL 1 MICROSECOND")) + F.expr("INTERVAL 1 HOUR")
+    ends = F.array(F.struct(F.unix_micros(first).alias("t"), F.lit(1).alias("delta")), F.struct(F.unix_micros(after).alias("t"), F.lit(-1).alias("delta")))
+    changes = iv.select("company_id", F.inline(ends)).groupBy("company_id", "t").agg(F.sum("delta").alias("delta"))
+    by_hour = Window.partitionBy("company_id").orderBy("t")
+    spans = changes.select(
+        "company_id", "t", F.sum("delta").over(by_hour).alias("occupied"),
+        ((F.lead("t").over(by_hour) - F.col("t")) / MICROS_PER_HOUR).cast("bigint").alias("hours"),
+    ).where("occupied > 0")
+    blocks = spans.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("hours") - 1, F.lit(BLOCK_HOURS).cast("bigint"))).alias("block"))
+    last = F.least(F.col("block") + BLOCK_HOURS, F.col("hours")) - 1
+    return blocks.select("company_id", "t", "occupied", F.explode(F.sequence("block", last)).alias("hour")).select(
+        "company_id", F.timestamp_micros(F.col("t") + F.col("hour") * MICROS_PER_HOUR).alias("hour_start"), "occupied"
+    )

@@ -11,7 +11,7 @@ splits its partition (see ``seatwise.session``).
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,6 @@ CALENDAR_END = dt.date(2023, 5, 30)
 AS_OF = dt.date(2023, 5, 31)
 
 
-
 def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
@@ -52,10 +51,6 @@ def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> Dat
     )
 
 
-def calendar_days(start=CALENDAR_START, end=CALENDAR_END) -> int:
-    return (_as_date(end) - _as_date(start)).days + 1
-
-
 def dim_user(users_t: DataFrame) -> DataFrame:
     """Users whose status is exactly 'active' and whose demo flag reads as false."""
     return users_t.where((F.col("status") == "active") & (read_flag("demo_user") == F.lit(False))).select(
@@ -143,19 +138,29 @@ def fact_booking(keyed: DataFrame, users_t: DataFrame, status_from: str = "user"
     return joined.select(*cols)
 
 
-def report_fact(booking: DataFrame, users: DataFrame) -> DataFrame:
-    """The fact columns the activity reports read: (user_id, company_id, booking_id, created_date).
+def booking_days(booking: DataFrame, users: DataFrame, until: dt.date | None = None) -> DataFrame:
+    """The fact's bookings counted by user and day: (user_id, company_id, created_date, bookings).
 
-    Same rows and values as those columns of ``fact_booking``, computed without the
-    status lookups (left joins that never change the row count) and with the
-    survivor's ``created_at`` taken as the per-key minimum, so only four booking
-    columns are read and deduplication aggregates map-side.
+    Bookings are counted before they meet their users, so an account with a large share of
+    all bookings brings one row per day to the join. ``until`` leaves out later days. That
+    bound can reach the scan, since the earliest row of a booking decides its day; a lower
+    bound could not.
     """
-    b = booking_created(booking).alias("b")
+    if until is not None:
+        after = (until - dt.date(1970, 1, 1)).days + 1
+        booking = booking.where(F.col("created_at") < F.timestamp_seconds(F.lit(after * 86_400)))
+    days = (
+        booking_created(booking)
+        .groupBy("user_id", utc_date("created_at").alias("created_date"))
+        .agg(F.count("*").alias("bookings"))
+        .alias("d")
+    )
     u = transform_users(clean_users(users)).select("userID", "company_id").alias("u")
-    return b.join(u, F.col("b.user_id") == F.col("u.userID"), "inner").select(
-        F.col("b.user_id").alias("user_id"),
-        F.col("u.company_id").alias("company_id"),
-        F.col("b.booking_id").alias("booking_id"),
-        utc_date(F.col("b.created_at")).alias("created_date"),
+    return days.join(u, F.col("d.user_id") == F.col("u.userID"), "inner").select(
+        "d.user_id", "u.company_id", "d.created_date", "d.bookings"
     )
+
+
+def number_of_bookings(fact: DataFrame) -> Column:
+    """Aggregate that counts the bookings of fact rows, or of ``booking_days`` rows."""
+    return F.sum("bookings") if "bookings" in fact.columns else F.count("booking_id")

@@ -1,6 +1,6 @@
 """Booking reports over the star schema.
 
-Inputs are the fact (``user_id``, ``company_id``, ``created_date`` at least), the
+Inputs are the fact, or its bookings counted by user and day (``star.booking_days``), the
 calendar and the dimensions. Windows without a partition key appear only over
 day- or month-level rows, whose count is bounded by the date span, never by the
 number of bookings.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions import month_start, week_start
-from seatwise.operators.star import AS_OF
+from seatwise.operators.star import AS_OF, number_of_bookings
 
 
 def _d(x) -> dt.date:
@@ -84,7 +84,6 @@ def rolling_bookings(fact: DataFrame, calendar: DataFrame, start, end, days: int
     """Bookings created in the forward window [d, d + days - 1] for each start day d in [start, end].
 
     Only start days whose window end is also a calendar date appear. Daily counts
-    (bounded to the days any window can reach, so the filter reaches the scan)
     are left-joined to the calendar and summed over a range frame on the day
     number: no range join and no nested loop. Returns (start_date, end_date,
     booking_count), ordered by start_date.
@@ -94,7 +93,7 @@ def rolling_bookings(fact: DataFrame, calendar: DataFrame, start, end, days: int
     daily = (
         fact.where(F.col("created_date").between(F.lit(start), F.lit(last)))
         .groupBy(F.col("created_date").alias("date"))
-        .agg(F.count("booking_id").alias("n"))
+        .agg(number_of_bookings(fact).alias("n"))
     )
     cal = calendar.select("date").where(F.col("date").between(F.lit(start), F.lit(last)))
     frame = Window.orderBy(F.unix_date("date")).rangeBetween(0, days - 1)

@@ -6,10 +6,11 @@ bookings of known users, with the user's company. Rankings use ``row_number`` wi
 shuffle, so each map task ships at most k rows per group.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions import confirmed, hours_between, month_start, utc_date
+from seatwise.operators.star import number_of_bookings
 
 
 def booking_users(booking_clean: DataFrame, users_clean: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def top_companies(fact: DataFrame, start, end, k: int = 10) -> DataFrame:
     counts = (
         fact.where(F.col("created_date").between(F.lit(start), F.lit(end)) & F.col("company_id").isNotNull())
         .groupBy("company_id")
-        .agg(F.count("*").alias("booking_count"))
+        .agg(number_of_bookings(fact).alias("booking_count"))
     )
     top = counts.orderBy(F.col("booking_count").desc(), F.col("company_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("booking_count").desc(), F.col("company_id").asc()))
@@ -138,7 +139,7 @@ def top_companies(fact: DataFrame, start, end, k: int = 10) -> DataFrame:
 
 def top_users_per_company(fact: DataFrame, k: int = 3) -> DataFrame:
     """Per company, the ``k`` users with most bookings (ties to the smaller user_id)."""
-    counts = fact.where(F.col("company_id").isNotNull()).groupBy("company_id", "user_id").agg(F.count("*").alias("booking_count"))
+    counts = fact.where(F.col("company_id").isNotNull()).groupBy("company_id", "user_id").agg(number_of_bookings(fact).alias("booking_count"))
     w = Window.partitionBy("company_id").orderBy(F.col("booking_count").desc(), F.col("user_id").asc())
     return (
         counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -184,16 +185,26 @@ def heavy_booking_users(booking_pairs: DataFrame, share: float = 0.01) -> DataFr
     return counts.where(F.col("approx_bookings") >= F.lit(share) * total)
 
 
-def stratified_sample(bu: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of bookings, each kept independently with probability ``fraction``.
+def stratified_sample(bu: DataFrame, fraction: float = 0.01, seed: int = 17, draws: int = 8) -> DataFrame:
+    """Random sample of bookings in which every company has close to ``fraction`` of its own.
 
-    The draw is a hash of (seed, user_id, booking_id) mapped to [0, 1), so every
-    company stratum is sampled at the same rate, the sample is reproducible and a
-    recomputed partition draws the same rows.
+    Each of ``draws`` independent draws keeps a booking with probability ``fraction``, by a hash
+    of (seed, draw, user_id, booking_id), so a recomputed partition draws the same rows. A company
+    takes the first draw whose size is within three standard deviations, and one row, of what
+    is expected. ``bu`` is read twice.
     """
-    h = F.xxhash64(F.lit(seed), F.col("user_id"), F.col("booking_id"))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
-    return bu.where(u < F.lit(fraction)).select(
+    def drawn(i: int) -> Column:
+        h = F.xxhash64(F.lit(seed), F.lit(i), F.col("user_id"), F.col("booking_id"))
+        return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53)) < F.lit(fraction)
+
+    expected = F.lit(fraction) * F.col("n")
+    fits = [F.when(F.abs(F.col(f"k{i}") - expected) <= 3 * F.sqrt(expected) + 1, F.lit(i)) for i in range(draws)]
+    sizes = bu.groupBy("company_id").agg(F.count("*").alias("n"), *[F.count_if(drawn(i)).alias(f"k{i}") for i in range(draws)])
+    chosen = sizes.select("company_id", F.coalesce(*fits, F.lit(draws - 1)).alias("draw")).alias("c")
+    candidates = bu.withColumn("draw", F.explode(F.array_compact(F.array(*[F.when(drawn(i), F.lit(i)) for i in range(draws)])))).alias("b")
+    return candidates.join(
+        chosen, F.col("b.company_id").eqNullSafe(F.col("c.company_id")) & (F.col("b.draw") == F.col("c.draw")), "left_semi"
+    ).select(
         "user_id", "booking_id", "company_id", "created_at", "status", "checkin_status",
         "booking_start_time", "booking_end_time", "is_demo",
     )

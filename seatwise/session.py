@@ -6,7 +6,9 @@ kiosk account with a large share of all bookings) is split by skew-join handling
 and small shuffle partitions are coalesced.
 """
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,3 +48,10 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A job's own folder below the shared folder."""
     return f"{shared_dir(spark)}/seatwise/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back, for results that several plans read."""
+    path = f"{job_dir(df.sparkSession, 'work')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

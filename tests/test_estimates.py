@@ -14,7 +14,7 @@ from seatwise.plans import usage
 
 def test_approx_daily_unique_users_within_five_percent(spark, medium_dir):
     approx = usage_jobs.approx_daily_unique_users(spark, medium_dir)
-    exact = inputs.report_fact(spark, medium_dir).where(F.col("created_date").isNotNull()).groupBy(
+    exact = inputs.booking_days(spark, medium_dir).where(F.col("created_date").isNotNull()).groupBy(
         F.col("created_date").alias("date")).agg(F.count_distinct("user_id").alias("n"))
     j = exact.join(approx, "date", "full_outer").collect()
     assert all(r.n is not None and r.approx_unique_users is not None for r in j)
@@ -58,10 +58,10 @@ def test_sample_rate_per_company_and_seed(spark, medium_dir):
     s2 = usage.stratified_sample(bu, 0.01, seed=2)
     assert s1.join(bu.select("user_id", "booking_id"), ["user_id", "booking_id"], "left_anti").count() == 0
     sizes = {r.company_id: r["count"] for r in bu.groupBy("company_id").count().collect()}
-    got = {r.company_id: r["count"] for r in s1.groupBy("company_id").count().collect()}
-    for cid, n in sizes.items():
-        k = got.get(cid, 0)
-        assert abs(k - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+    for sample in (s1, s2, usage_jobs.sampled_booking_audit(spark, medium_dir)):
+        got = {r.company_id: r["count"] for r in sample.groupBy("company_id").count().collect()}
+        for cid, n in sizes.items():
+            assert abs(got.get(cid, 0) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
     keys1 = {(r.user_id, r.booking_id) for r in s1.select("user_id", "booking_id").collect()}
     keys2 = {(r.user_id, r.booking_id) for r in s2.select("user_id", "booking_id").collect()}
     assert keys1 != keys2
@@ -129,8 +129,8 @@ def test_no_show_model_auc(spark, medium_dir):
 def test_forecast_error(spark, medium_dir):
     fc = model_jobs.daily_bookings_forecast(spark, medium_dir)
     assert fc.count() == 30 and fc.where(F.col("forecast_bookings") < 0).count() == 0
-    actual = inputs.report_fact(spark, medium_dir).where(F.col("created_date").between("2023-06-01", "2023-06-30")).groupBy(
-        F.col("created_date").alias("date")).count()
+    actual = inputs.booking_days(spark, medium_dir).where(F.col("created_date").between("2023-06-01", "2023-06-30")).groupBy(
+        F.col("created_date").alias("date")).agg(F.sum("bookings").alias("count"))
     r = fc.join(actual, "date", "left").select(
         F.sum(F.abs(F.col("forecast_bookings") - F.coalesce("count", F.lit(0)))).alias("e"), F.sum("count").alias("a")).first()
     assert r.e / r.a <= 0.25
