@@ -19,21 +19,21 @@ def stream_clean_booking_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     source = stream_glob(data_dir, "booking")
     paths = _paths(spark, "stream_clean_booking", source)
     ingest.ingest_clean_bookings(spark, source, paths)
-    return ingest.cleaned_bookings(spark, paths)
+    return ingest.publish_clean_bookings(spark, paths)
 
 
 def stream_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     source = stream_glob(data_dir, "booking")
     paths = _paths(spark, "stream_daily_headcount", source)
     ingest.daily_headcount_stream(spark, source, paths)
-    return ingest.latest_counts(spark, paths, "daily_headcount", ["date"], ingest.DAILY_HEADCOUNT_SCHEMA)
+    return ingest.current_counts(spark, paths, "daily_headcount", ingest.DAILY_HEADCOUNT_SCHEMA)
 
 
 def stream_hourly_booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = stream_glob(data_dir, "booking")
     paths = _paths(spark, "stream_hourly_bookings", source)
     ingest.hourly_counts_stream(spark, source, paths)
-    return ingest.latest_counts(spark, paths, "hourly_bookings", ["window_start"], ingest.HOURLY_SCHEMA)
+    return ingest.current_counts(spark, paths, "hourly_bookings", ingest.HOURLY_SCHEMA)
 
 
 def stream_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:

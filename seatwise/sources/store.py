@@ -4,8 +4,8 @@ Layout: ``<root>/<table>/v<ns>-<token>/``. Spark's job commit writes ``_SUCCESS`
 only when every task of the write has committed, so a version without it is an
 interrupted write. Readers take the newest committed version: a stop part-way
 through a write leaves the previous version in force, and a rerun simply commits
-a newer one. Nothing is deleted; replacing a table means committing a newer
-version of it.
+a newer one. Replacing a table means committing a newer version of it. The store
+deletes nothing: ``superseded`` names the old versions that a clean-up may remove.
 """
 
 import time
@@ -14,6 +14,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to the folder ``path`` unless it exists; a replayed write changes nothing.
+
+    Files are written to a hidden folder beside ``path``, which is renamed once it is complete. The
+    file system must rename folders atomically, and one writer at a time may use ``path``.
+    """
+    jvm = df.sparkSession.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    attempt = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_attempts/{uuid.uuid4().hex}")
+    df.write.parquet(attempt.toString())
+    if not fs.rename(attempt, target):
+        raise OSError(f"could not rename {attempt.toString()} to {path}")
+
+
 class ParquetStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -52,6 +69,10 @@ class ParquetStore:
                 out.append(child.toString())
         return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
 
+    def superseded(self, name: str, keep: int = 7) -> list[str]:
+        """Committed versions older than the newest ``keep``: no new reader uses them."""
+        return self.versions(name)[: -max(keep, 1)]
+
     def current(self, name: str) -> str | None:
         v = self.versions(name)
         return v[-1] if v else None

@@ -2,17 +2,15 @@
 
 Every query keeps its progress in a checkpoint folder: a restart resumes after the
 last committed micro-batch, and stateful operators restore their state store
-(RocksDB) to that batch, so nothing is counted twice or lost. Sinks only append;
-the tables they build are defined so that a replayed micro-batch (re-appending
-the same rows after a failure) cannot change them:
+(RocksDB) to that batch, so nothing is counted twice or lost. A micro-batch that is
+replayed after a failure leaves the stored tables as they were:
 
 * cleaned bookings: the state keeps each key's best row (earliest created_at,
-  then the tie order of the batch cleaner); each batch appends the keys it
-  improved, and the table is the best row per key over all appended rows;
-* counts: each batch appends the groups it updated with their running totals,
-  tagged with the batch id; the table takes each group's latest batch;
-* delivered lines: accepted and quarantined lines are keyed by (file_name,
-  line_no) and read back once per key.
+  then the tie order of the batch cleaner); each batch stores the keys it improved
+  in its own folder, and ``publish_clean_bookings`` commits the best row per key;
+* counts: each batch commits the whole table of counts, one row per day or hour;
+* delivered lines: each batch stores the lines it judged in its own folder. A line
+  is judged once the header of its file has arrived, and waits until then.
 
 No watermark is set: late rows must still be applied, so state is kept for every
 key (bounded by the number of distinct keys, held in RocksDB off-heap).
@@ -29,6 +27,7 @@ from seatwise import schemas
 from seatwise.functions import utc_date
 from seatwise.operators.cleaning import BOOKING_KEYS, BOOKING_ORDER
 from seatwise.sources import csv_lines
+from seatwise.sources.store import ParquetStore, write_once
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -36,9 +35,6 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# Header field count of each delivered file kind (the declared schemas).
-HEADER_FIELDS = {kind: len(schema.fields) for kind, schema in schemas.FILE_KINDS.items()}
-
 
 @dataclass
 class StreamPaths:
@@ -57,6 +53,10 @@ class StreamPaths:
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def batch(self, name: str, batch_id: int) -> str:
+        """The folder of one micro-batch's rows in a table that grows by batches."""
+        return f"{self.root}/{name}/batch_id={batch_id}"
+
 
 def _run(writer, available_now: bool):
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -69,7 +69,7 @@ def _run(writer, available_now: bool):
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except Exception as e:  # no micro-batch has written yet
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return spark.createDataFrame([], schema)
@@ -96,43 +96,39 @@ def best_booking_rows(df: DataFrame) -> DataFrame:
 
 def ingest_clean_bookings(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
                           max_files_per_trigger: int | None = None):
-    """Stream booking Parquet files into the cleaned booking table at ``paths.table('booking_clean')``."""
+    """Stream booking Parquet files; each batch adds the rows that it improved to ``booking_changes``."""
     reader = spark.readStream.schema(schemas.BOOKING)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     src = reader.parquet(source).dropna(subset=BOOKING_KEYS)
     best = best_booking_rows(src)
-    out = paths.table("booking_changes")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(out)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, paths.batch("booking_changes", batch_id))
 
-    writer = best.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(append)
+    writer = best.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(add)
     return _run(writer, available_now)
 
 
-def cleaned_bookings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The cleaned booking table the ingest stream has built so far."""
-    return best_booking_rows(_read_or_empty(spark, paths.table("booking_changes"), schemas.BOOKING))
+def publish_clean_bookings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Commit the bookings cleaned so far as the newest version of table ``booking_clean``; returns it."""
+    store = ParquetStore(spark, paths.root)
+    store.write("booking_clean", best_booking_rows(_read_or_empty(spark, paths.table("booking_changes"), schemas.BOOKING)))
+    return store.read("booking_clean")
 
 
-def _running_counts(spark: SparkSession, counts: DataFrame, paths: StreamPaths, name: str, available_now: bool):
-    out = paths.table(name)
+def _running_counts(counts: DataFrame, paths: StreamPaths, name: str, available_now: bool):
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        ParquetStore(batch.sparkSession, paths.root).write(name, batch)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(append)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", paths.checkpoint).foreachBatch(commit)
     return _run(writer, available_now)
 
 
-def latest_counts(spark: SparkSession, paths: StreamPaths, name: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Each group's totals as of the latest micro-batch that updated it."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    rows = _read_or_empty(spark, paths.table(name), full)
-    value_cols = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
+def current_counts(spark: SparkSession, paths: StreamPaths, name: str, schema: T.StructType) -> DataFrame:
+    """The counts as of the last micro-batch; no rows before the first."""
+    store = ParquetStore(spark, paths.root)
+    return store.read(name) if store.has(name) else spark.createDataFrame([], schema)
 
 
 def daily_headcount_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
@@ -148,7 +144,7 @@ def daily_headcount_stream(spark: SparkSession, source: str, paths: StreamPaths,
         .dropDuplicates(["date", "user_id"])
     )
     counts = pairs.groupBy("date").agg(F.count("*").alias("unique_users"))
-    return _running_counts(spark, counts, paths, "daily_headcount", available_now)
+    return _running_counts(counts, paths, "daily_headcount", available_now)
 
 
 DAILY_HEADCOUNT_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("unique_users", T.LongType())])
@@ -166,20 +162,26 @@ def hourly_counts_stream(spark: SparkSession, source: str, paths: StreamPaths, a
         .dropDuplicates(schemas.BOOKING.fieldNames())
     )
     counts = rows.groupBy(F.window("created_at", "1 hour").start.alias("window_start")).agg(F.count("*").alias("bookings"))
-    return _running_counts(spark, counts, paths, "hourly_bookings", available_now)
+    return _running_counts(counts, paths, "hourly_bookings", available_now)
 
 
 HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("bookings", T.LongType())])
 
 
-def judge_stream_lines(lines: DataFrame) -> DataFrame:
-    """Judge data lines without looking at other lines: header field counts come from the declared kinds."""
-    data = lines.where((F.col("line_no") != 1) & (F.col("line") != "")).select(
-        "file_name", "line_no", "line", csv_lines.file_kind(F.col("file_name")).alias("kind"),
-        csv_lines.csv_fields(F.col("line")).alias("fields"),
-    )
-    n_header = F.create_map(*[x for k, n in HEADER_FIELDS.items() for x in (F.lit(k), F.lit(n))])[F.col("kind")]
-    return csv_lines.judge(data.withColumn("n_fields", F.size("fields")).withColumn("n_header", n_header))
+def store_upload_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    """Judge a micro-batch of lines, and those that waited for a header in it, and store the results."""
+    spark = batch.sparkSession
+    batch = batch.select(*LINES_SCHEMA.fieldNames())
+    write_once(batch.where("line_no = 1"), paths.batch("headers", batch_id))
+    headers = _read_or_empty(spark, paths.table("headers"), LINES_SCHEMA).dropDuplicates(["file_name"])
+    waiting = _read_or_empty(spark, paths.batch("waiting", batch_id - 1), LINES_SCHEMA)
+    lines = csv_lines.split_lines(batch.where("line_no != 1").unionByName(waiting).unionByName(headers)).persist()
+    judged = csv_lines.judge(lines.where("n_header is not null"))
+    for kind in schemas.FILE_KINDS:
+        write_once(csv_lines.accepted_rows(judged, kind), paths.batch(f"accepted_{kind}", batch_id))
+    write_once(csv_lines.quarantine_rows(judged), paths.batch("quarantine", batch_id))
+    write_once(lines.where("n_header is null").select(*LINES_SCHEMA.fieldNames()), paths.batch("waiting", batch_id))
+    lines.unpersist()
 
 
 def validate_uploads_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
@@ -188,41 +190,37 @@ def validate_uploads_stream(spark: SparkSession, source: str, paths: StreamPaths
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    judged = judge_stream_lines(reader.parquet(source))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for kind in schemas.FILE_KINDS:
-            csv_lines.accepted_rows(batch, kind).write.mode("append").parquet(paths.table(f"accepted_{kind}"))
-        csv_lines.quarantine_rows(batch).write.mode("append").parquet(paths.table("quarantine"))
-        batch.unpersist()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_upload_batch(batch, batch_id, paths)
 
-    writer = judged.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(append)
+    writer = reader.parquet(source).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(store)
     return _run(writer, available_now)
 
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-])
+QUARANTINE_SCHEMA = T.StructType(LINES_SCHEMA.fields + [T.StructField("reason", T.StringType())])
 
 
 def accepted_lines(spark: SparkSession, paths: StreamPaths, kind: str) -> DataFrame:
-    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())] + schemas.FILE_KINDS[kind].fields)
-    return _read_or_empty(spark, paths.table(f"accepted_{kind}"), schema).dropDuplicates(["file_name", "line_no"])
+    schema = T.StructType(LINES_SCHEMA.fields[:2] + schemas.FILE_KINDS[kind].fields)
+    return _read_or_empty(spark, paths.table(f"accepted_{kind}"), schema)
 
 
 def quarantined_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _read_or_empty(spark, paths.table("quarantine"), QUARANTINE_SCHEMA).dropDuplicates(["file_name", "line_no"])
+    """Rejected lines with the reason; lines still without their file's header have a wrong field count."""
+    rejected = _read_or_empty(spark, paths.table("quarantine"), QUARANTINE_SCHEMA)
+    # A line may wait through several batches and then be judged.
+    judged = rejected.select("file_name", "line_no")
+    for kind in schemas.FILE_KINDS:
+        judged = judged.unionByName(accepted_lines(spark, paths, kind).select("file_name", "line_no"))
+    waiting = _read_or_empty(spark, paths.table("waiting"), LINES_SCHEMA).dropDuplicates(["file_name", "line_no"])
+    waiting = waiting.join(judged, ["file_name", "line_no"], "left_anti")
+    return rejected.unionByName(waiting.withColumn("reason", F.lit(csv_lines.REASON_FIELD_COUNT)))
 
 
 def upload_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """(file_name, accepted, rejected) over the lines validated so far, each line once."""
-    acc = None
+    """(file_name, accepted, rejected) over the lines that have arrived so far."""
+    lines = quarantined_lines(spark, paths).select("file_name", F.lit(False).alias("ok"))
     for kind in schemas.FILE_KINDS:
-        a = accepted_lines(spark, paths, kind).select("file_name", "line_no", F.lit(True).alias("ok"))
-        acc = a if acc is None else acc.unionByName(a)
-    rej = quarantined_lines(spark, paths).select("file_name", "line_no", F.lit(False).alias("ok"))
-    return acc.unionByName(rej).groupBy("file_name").agg(
-        F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected")
-    )
+        lines = lines.unionByName(accepted_lines(spark, paths, kind).select("file_name", F.lit(True).alias("ok")))
+    return lines.groupBy("file_name").agg(F.count_if("ok").alias("accepted"), F.count_if(~F.col("ok")).alias("rejected"))

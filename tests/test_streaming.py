@@ -43,7 +43,7 @@ def test_clean_ingest_across_batches_and_restart(spark, odd_dir, scratch):
     _move_in(spark, parts[2:], source)
     ingest.ingest_clean_bookings(spark, source, paths, max_files_per_trigger=1)
     ingest.ingest_clean_bookings(spark, source, paths)
-    got = ingest.cleaned_bookings(spark, paths)
+    got = ingest.publish_clean_bookings(spark, paths)
     assert_same_rows(got, clean_booking(spark, odd_dir).toPandas())
 
 
@@ -64,13 +64,13 @@ def test_counts_streams_resume_without_double_counting(spark, odd_dir, scratch):
         booking.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
         .groupBy(utc_date("created_at").alias("date")).agg(F.count_distinct("user_id").alias("unique_users"))
     )
-    got_daily = ingest.latest_counts(spark, daily, "daily_headcount", ["date"], ingest.DAILY_HEADCOUNT_SCHEMA)
+    got_daily = ingest.current_counts(spark, daily, "daily_headcount", ingest.DAILY_HEADCOUNT_SCHEMA)
     assert_same_rows(got_daily, exp_daily.toPandas())
     exp_hourly = (
         booking.where(F.col("user_id").isNotNull() & F.col("booking_id").isNotNull() & F.col("created_at").isNotNull())
         .distinct().groupBy(hour_start_utc("created_at").alias("window_start")).agg(F.count("*").alias("bookings"))
     )
-    got_hourly = ingest.latest_counts(spark, hourly, "hourly_bookings", ["window_start"], ingest.HOURLY_SCHEMA)
+    got_hourly = ingest.current_counts(spark, hourly, "hourly_bookings", ingest.HOURLY_SCHEMA)
     assert sorted(map(tuple, got_hourly.collect())) == sorted(map(tuple, exp_hourly.collect()))
 
 
@@ -90,3 +90,16 @@ def test_upload_validation_stream_matches_batch_judgement(spark, odd_dir, scratc
     assert ingest.quarantined_lines(spark, paths).count() == judged.where(~F.col("accepted")).count()
     accepted = ingest.accepted_lines(spark, paths, "booking")
     assert accepted.columns == ["file_name", "line_no"] + schemas.BOOKING.fieldNames()
+
+
+def test_replayed_batch_and_late_header(spark, scratch):
+    # Made-up delivery: one file's lines arrive before its header, which has an extra column.
+    schema = "file_name string, line_no long, line string"
+    first = spark.createDataFrame([("d/company.csv", 2, "7,active,,A,more"), ("d/company.csv", 3, "8,active,,B"), ("e/company.csv", 1, "a,b,c,d"), ("e/company.csv", 2, "9,active,,C")], schema)
+    second = spark.createDataFrame([("d/company.csv", 1, "company_id,status,created_at,company_name,note")], schema)
+    paths = ingest.StreamPaths(scratch)
+    for batch_id, batch in ((0, first), (0, first), (1, second), (1, second)):
+        ingest.store_upload_batch(batch, batch_id, paths)
+    assert sorted(r.company_id for r in spark.read.parquet(paths.table("accepted_company")).collect()) == [7, 9]
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(paths.table("quarantine")).collect()] == [(3, "field_count")]
+    assert sorted(map(tuple, ingest.upload_counts(spark, paths).collect())) == [("d/company.csv", 1, 1), ("e/company.csv", 1, 0)]
