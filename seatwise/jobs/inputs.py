@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.operators import cleaning, star, transform
+from seatwise.functions import confirmed
+from seatwise.operators import cleaning, intervals, star, transform
+from seatwise.plans import usage
 from seatwise.session import stored
 from seatwise.sources import tables
 
@@ -103,6 +105,10 @@ def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    from seatwise.plans.usage import booking_users as join_users
+    return usage.booking_users(clean_booking(spark, data_dir), clean_users(spark, data_dir))
 
-    return join_users(clean_booking(spark, data_dir), clean_users(spark, data_dir))
+
+def reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed bookings that occupy a desk for some time, with the user's company."""
+    held = intervals.valid_intervals(booking_users(spark, data_dir).where(confirmed("status")))
+    return held.select("user_id", "booking_id", "company_id", "booking_start_time", "booking_end_time")

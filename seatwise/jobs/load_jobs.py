@@ -28,7 +28,7 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = star_store(spark)
     pipeline.load_star_schema(spark, data_dir, store)
     expected = inputs.star_from_dir(spark, data_dir).fact_booking
-    return checks.reconcile(expected, store.read("fact_booking"))
+    return checks.reconcile(expected, store.read("star", "fact_booking"))
 
 
 def nightly_booking_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,13 @@ def upsert_booking_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.upsert_booking_batch(spark, base, tables.read_upload_lines(spark, data_dir), store)
 
 
+def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered lines into the cleaned exports and update the star; rows added and removed per table."""
+    exports = {"booking": inputs.clean_booking(spark, data_dir), "company": inputs.clean_company(spark, data_dir), "users": inputs.clean_users(spark, data_dir)}
+    store = ParquetStore(spark, job_dir(spark, "incremental"))
+    return pipeline.incremental_star_load(spark, exports, tables.read_upload_lines(spark, data_dir), store)
+
+
 def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace database table company_clean with the cleaned companies and read it back."""
     store = jdbc.JdbcStore.from_env()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise import schemas
-from seatwise.functions import confirmed
 from seatwise.jobs import inputs
 from seatwise.operators import checks, cleaning, identity, intervals, profiling
 from seatwise.session import job_dir, stored
@@ -61,22 +60,16 @@ def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(inputs.clean_company(spark, data_dir))
 
 
-def _reservations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirmed bookings that occupy a desk for some time, with the user's company."""
-    held = intervals.valid_intervals(inputs.booking_users(spark, data_dir).where(confirmed("status")))
-    return held.select("user_id", "booking_id", "company_id", "booking_start_time", "booking_end_time")
-
-
 def overlapping_user_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.overlapping_pairs(stored(_reservations(spark, data_dir), "reservations"))
+    return intervals.overlapping_pairs(stored(inputs.reservations(spark, data_dir), "reservations"))
 
 
 def peak_concurrent_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.peak_concurrency(stored(_reservations(spark, data_dir), "reservations"))
+    return intervals.peak_concurrency(stored(inputs.reservations(spark, data_dir), "reservations"))
 
 
 def hourly_desk_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.hourly_occupancy(_reservations(spark, data_dir))
+    return intervals.hourly_occupancy(inputs.reservations(spark, data_dir))
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +87,9 @@ def parse_upload_with_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     from seatwise.plans.pipeline import load_deliveries
 
     return load_deliveries(spark, tables.read_upload_lines(spark, data_dir), ParquetStore(spark, job_dir(spark, "deliveries")))
+
+
+def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the star with a missing or repeated reference, by rule."""
+    found = inputs.star_from_dir(spark, data_dir).tables()
+    return checks.star_integrity(found | {"fact_booking": stored(found["fact_booking"], "fact_booking")})

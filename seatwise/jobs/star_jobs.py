@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.jobs import inputs
-from seatwise.operators import cleaning, star, transform
+from seatwise.operators import cleaning, history, star, transform
 from seatwise.session import stored
 from seatwise.sources import tables
 
@@ -77,3 +77,13 @@ def fact_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_booking_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.star_from_dir(spark, data_dir, status_from="booking").fact_booking
+
+
+def dim_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each user's company, status and demo flag, with the period in which they held."""
+    return history.user_history(tables.read_users(spark, data_dir))
+
+
+def fact_booking_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned bookings with their user's company, status and demo flag at the time of booking."""
+    return history.bookings_as_of(inputs.clean_booking(spark, data_dir), dim_user_history(spark, data_dir))

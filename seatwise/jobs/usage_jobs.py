@@ -59,3 +59,14 @@ def sampled_booking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_rate_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawn share of cleaned bookings of known users by days booked ahead."""
     return usage.cancellation_by_lead_time(inputs.booking_users(spark, data_dir))
+
+
+def kiosk_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's bookings that shared front-desk accounts made."""
+    accounts = spark.read.parquet(tables.table_path(data_dir, "front_desk_account"))
+    return usage.kiosk_share_by_day(inputs.booking_days(spark, data_dir), accounts)
+
+
+def desk_utilisation_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied desk-hours per company and week, and their share of the company's busiest week."""
+    return usage.desk_utilisation(inputs.reservations(spark, data_dir))

@@ -1,5 +1,7 @@
 """Referential and consistency checks, and reconciliation of a stored table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +67,34 @@ def reconcile(expected: DataFrame, actual: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(F.col("e") - F.col("a"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),
         F.coalesce(F.sum(F.greatest(F.col("a") - F.col("e"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra_rows"),
     ).withColumn("columns_match", F.lit(columns_match))
+
+
+def reference_check(rule: str, df: DataFrame, column: str, target: DataFrame, key: str) -> DataFrame:
+    """(rule, checked_rows, violations): rows of ``df`` whose ``column`` is null or no ``key`` of ``target``.
+
+    Rows are counted by value first, so a value that many rows share meets the target once.
+    """
+    values = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    known = target.select(F.col(key).alias("known")).distinct()
+    return _violations(rule, values.join(known, F.col("value") == F.col("known"), "left"), F.col("known").isNull())
+
+
+def _violations(rule: str, counted: DataFrame, broken) -> DataFrame:
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    return counted.agg(total("n").alias("checked_rows"), total(F.when(broken, F.col("n"))).alias("violations")).select(
+        F.lit(rule).alias("rule"), "checked_rows", "violations"
+    )
+
+
+def star_integrity(star: dict[str, DataFrame]) -> DataFrame:
+    """Which rows of the star its joins lose or multiply: one (rule, checked_rows, violations) row per rule."""
+    fact, users, company = star["fact_booking"], star["dim_user"], star["dim_company"]
+    rules = [
+        reference_check("fact_user", fact, "user_id", users, "userID"),
+        reference_check("fact_company", fact, "company_id", company, "company_id"),
+        reference_check("fact_checkingstatus", fact, "checkingstatus_id", star["dim_checkingstatus"], "checkingstatus_ID"),
+        reference_check("fact_date", fact, "created_date", star["dim_date"], "date"),
+        reference_check("user_company", users, "company_id", company, "company_id"),
+        _violations("company_once", company.groupBy("company_id").agg(F.count("*").alias("n")), F.col("n") > 1),
+    ]
+    return reduce(DataFrame.unionByName, rules)

@@ -1,12 +1,15 @@
 """Whole jobs: profile the exports, load the star, export, merge deliveries, the nightly run.
 
-Loads write to a ``ParquetStore``: every table write is a new committed version,
+Loads write to a ``ParquetStore``: every write is a new committed version, and the six star
+tables are committed together, so readers never see ids of one load with the fact of another;
 so a rerun after a stop part-way replaces partial work instead of appending to
 it, and running twice leaves what running once leaves. The cleaned bookings feed
 three tables (two status dimensions and the fact); they are checkpointed once so
 the exports are not re-read and re-deduplicated for each.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,23 +43,17 @@ def profile_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def define_star(spark: SparkSession, booking: DataFrame, company: DataFrame, users: DataFrame,
-                start=star.CALENDAR_START, end=star.CALENDAR_END, cache_bookings: bool = True) -> dict[str, DataFrame]:
+                start=star.CALENDAR_START, end=star.CALENDAR_END) -> dict[str, DataFrame]:
     """The six star tables of one load, as DataFrames.
 
-    With ``cache_bookings`` the cleaned bookings are written once as a reliable
-    checkpoint (in the session's checkpoint folder) and the dimensions and fact
-    read from it, so the ids in the fact come from the very dimension rows written.
+    The cleaned bookings are written once as a reliable checkpoint (in the session's
+    checkpoint folder) and the dimensions and fact read from it, so the ids in the fact come from the very dimension rows written.
     """
-    booking_c = cleaning.clean_booking(booking)
-    if cache_bookings:
-        booking_c = booking_c.checkpoint(eager=True)
+    booking_c = cleaning.clean_booking(booking).checkpoint(eager=True)
     users_t = transform.transform_users(cleaning.clean_users(users))
     company_t = transform.transform_company(cleaning.clean_company(company))
-    status = star.dim_status(booking_c)
-    checkin = star.dim_checkingstatus(booking_c)
-    if cache_bookings:
-        status = status.checkpoint(eager=True)
-        checkin = checkin.checkpoint(eager=True)
+    status = star.dim_status(booking_c).checkpoint(eager=True)
+    checkin = star.dim_checkingstatus(booking_c).checkpoint(eager=True)
     keyed = star.attach_keys(transform.transform_booking(booking_c), status, checkin)
     return {
         "dim_date": star.dim_date(spark, start, end),
@@ -69,19 +66,10 @@ def define_star(spark: SparkSession, booking: DataFrame, company: DataFrame, use
 
 
 def write_star(store: ParquetStore, star_tables: dict[str, DataFrame]) -> DataFrame:
-    """Write each table as a new version; return (table_name, row_count) read back from the store."""
-    spark = store.spark
-    for name in STAR_TABLES:
-        store.write(name, star_tables[name])
-    return stored_counts(store, STAR_TABLES, spark)
-
-
-def stored_counts(store: ParquetStore, names, spark: SparkSession) -> DataFrame:
-    counts = None
-    for name in names:
-        c = store.read(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    """Commit the six tables as one load; return (table_name, row_count) read back from the store."""
+    store.write_together("star", {name: star_tables[name] for name in STAR_TABLES})
+    counts = [store.read("star", n).agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in STAR_TABLES]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, store: ParquetStore) -> DataFrame:
@@ -121,15 +109,15 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, store: ParquetStore)
     return judged.select("file_name", "line_no", "accepted", "reason")
 
 
-def merge_bookings(base: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a typed batch of delivered bookings into cleaned bookings by (user_id, booking_id).
+def merge_delivery(base: DataFrame, batch: DataFrame, kind: str = "booking") -> DataFrame:
+    """Merge a typed batch of delivered rows into a cleaned export by the export's key.
 
     Within the batch the latest created_at wins (ties to the highest file_name,
     line_no). A batch row replaces the base row of its key unless its created_at
     is null or earlier than the base row's. One full outer join on the key.
     """
-    keys = cleaning.BOOKING_KEYS
-    cols = schemas.BOOKING.fieldNames()
+    keys = {"booking": cleaning.BOOKING_KEYS, "company": cleaning.COMPANY_KEYS, "users": cleaning.USER_KEYS}[kind]
+    cols = schemas.FILE_KINDS[kind].fieldNames()
     best = cleaning.dedup(
         batch,
         keys,
@@ -137,9 +125,9 @@ def merge_bookings(base: DataFrame, batch: DataFrame) -> DataFrame:
     ).select(*cols)
     b = base.select(*cols).alias("b")
     n = best.alias("n")
-    joined = b.join(n, [F.col(f"b.{k}") == F.col(f"n.{k}") for k in keys], "full_outer")
-    take_new = F.col("n.user_id").isNotNull() & (
-        F.col("b.user_id").isNull()
+    joined = b.join(n, [F.col(f"b.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys], "full_outer")
+    take_new = F.col(f"n.{keys[0]}").isNotNull() & (
+        F.col(f"b.{keys[0]}").isNull()
         | (F.col("n.created_at").isNotNull() & (F.col("b.created_at").isNull() | (F.col("n.created_at") >= F.col("b.created_at"))))
     )
     return joined.select(*[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in cols])
@@ -152,10 +140,34 @@ def upsert_booking_batch(spark: SparkSession, base: DataFrame, lines: DataFrame,
     judged = csv_lines.judge(csv_lines.split_lines(lines))
     store.write("quarantine", csv_lines.quarantine_rows(judged))
     batch = csv_lines.accepted_rows(judged, "booking")
-    store.write(table, merge_bookings(base, batch))
+    store.write(table, merge_delivery(base, batch))
     return store.read(table)
 
 
+def incremental_star_load(spark: SparkSession, exports: dict[str, DataFrame], lines: DataFrame, store: ParquetStore) -> DataFrame:
+    """Merge one delivery into the cleaned ``exports`` and bring the stored star up to date.
+
+    Stores the merged exports as ``<kind>_clean``, rejected lines as ``quarantine`` and the new star.
+    Returns (table_name, row_count, added_rows, removed_rows) per star table, against the star of
+    ``exports`` alone; a changed row counts as added and as removed.
+    """
+    write_star(store, define_star(spark, exports["booking"], exports["company"], exports["users"]))
+    before = {name: store.read("star", name) for name in STAR_TABLES}
+    judged = csv_lines.judge(csv_lines.split_lines(lines)).checkpoint(eager=True)
+    store.write("quarantine", csv_lines.quarantine_rows(judged))
+    for kind in schemas.FILE_KINDS:
+        store.write(f"{kind}_clean", merge_delivery(exports[kind], csv_lines.accepted_rows(judged, kind), kind))
+    write_star(store, define_star(spark, *(store.read(f"{kind}_clean") for kind in ("booking", "company", "users"))))
+    changes = [
+        checks.reconcile(store.read("star", name), before[name]).select(
+            F.lit(name).alias("table_name"), F.col("expected_rows").alias("row_count"),
+            F.col("missing_rows").alias("added_rows"), F.col("extra_rows").alias("removed_rows"),
+        )
+        for name in STAR_TABLES
+    ]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def reconcile_star(store: ParquetStore, expected: dict[str, DataFrame]) -> DataFrame:
     """One reconcile row per stored star table against the rows its definition gives.
 
@@ -163,7 +175,7 @@ def reconcile_star(store: ParquetStore, expected: dict[str, DataFrame]) -> DataF
     """
     out = None
     for name in STAR_TABLES:
-        r = checks.reconcile(expected[name], store.read(name)).select(F.lit(name).alias("table_name"), "*")
+        r = checks.reconcile(expected[name], store.read("star", name)).select(F.lit(name).alias("table_name"), "*")
         out = r if out is None else out.unionByName(r)
     return out
 
@@ -181,15 +193,15 @@ def nightly_booking_run(spark: SparkSession, data_dir: str, store: ParquetStore)
     users = tables.read_users(spark, data_dir)
     star_tables = define_star(spark, booking, company, users)
     write_star(store, star_tables)
-    fact = store.read("fact_booking")
-    calendar = store.read("dim_date")
+    fact = store.read("star", "fact_booking")
+    calendar = store.read("star", "dim_date")
     first = reports.first_booking(fact)
     store.write("report_headcount_daily", reports.headcount(fact, calendar, months=6))
     store.write("report_slow_first_booking",
-                reports.slow_first_booking(first, store.read("dim_user"), store.read("dim_company"), 30))
+                reports.slow_first_booking(first, store.read("star", "dim_user"), store.read("star", "dim_company"), 30))
     store.write("report_rolling_7d_bookings",
                 reports.rolling_bookings(fact, calendar, "2023-03-01", "2023-03-31", 7))
-    expected = define_star(spark, booking, company, users, cache_bookings=False)
+    expected = define_star(spark, booking, company, users)
     result = reconcile_star(store, expected).checkpoint(eager=True)
     bad = result.where((F.col("missing_rows") != 0) | (F.col("extra_rows") != 0) | ~F.col("columns_match"))
     if bad.limit(1).count() > 0:

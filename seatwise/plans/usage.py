@@ -9,7 +9,8 @@ shuffle, so each map task ships at most k rows per group.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.functions import confirmed, hours_between, month_start, utc_date
+from seatwise.functions import confirmed, hours_between, month_start, utc_date, week_start
+from seatwise.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR
 from seatwise.operators.star import number_of_bookings
 
 
@@ -208,3 +209,34 @@ def stratified_sample(bu: DataFrame, fraction: float = 0.01, seed: int = 17, dra
         "user_id", "booking_id", "company_id", "created_at", "status", "checkin_status",
         "booking_start_time", "booking_end_time", "is_demo",
     )
+
+
+def kiosk_share_by_day(days: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per day, the share of bookings made by shared front-desk accounts.
+
+    ``days`` holds bookings by user and day, ``accounts`` the ``user_id`` of each shared account
+    (repeats and nulls do not matter). Returns (date, bookings, kiosk_bookings, kiosk_share).
+    """
+    shared = accounts.select(F.col("user_id").alias("account")).distinct()
+    made = days.where(F.col("created_date").isNotNull()).join(shared, F.col("user_id") == F.col("account"), "left")
+    return (
+        made.groupBy(F.col("created_date").alias("date"))
+        .agg(F.sum("bookings").alias("bookings"), F.sum(F.when(F.col("account").isNotNull(), F.col("bookings")).otherwise(0)).alias("kiosk_bookings"))
+        .withColumn("kiosk_share", F.col("kiosk_bookings") / F.col("bookings"))
+    )
+
+
+def desk_utilisation(reservations: DataFrame) -> DataFrame:
+    """Occupied desk-hours per company and Monday week (UTC), and their share of the company's busiest week.
+
+    A reservation across Monday 00:00 gives each week its own part.
+    """
+    held = reservations.where(F.col("company_id").isNotNull())
+    start, end = F.unix_micros("booking_start_time"), F.unix_micros("booking_end_time")
+    last = utc_date(F.col("booking_end_time") - F.expr("INTERVAL 1 MICROSECOND"))
+    weeks = F.sequence(week_start(utc_date("booking_start_time")), week_start(last), F.expr("INTERVAL 7 DAYS"))
+    parts = held.select("company_id", start.alias("s"), end.alias("e"), F.explode(weeks).alias("week_start"))
+    monday = F.unix_date("week_start").cast("bigint") * MICROS_PER_DAY
+    held_micros = F.least(F.col("e"), monday + 7 * MICROS_PER_DAY) - F.greatest(F.col("s"), monday)
+    hours = parts.groupBy("company_id", "week_start").agg((F.sum(held_micros) / MICROS_PER_HOUR).alias("desk_hours"))
+    return hours.withColumn("peak_share", F.col("desk_hours") / F.max("desk_hours").over(Window.partitionBy("company_id")))

@@ -56,6 +56,15 @@ class ParquetStore:
         writer.parquet(path)
         return path
 
+    def write_together(self, name: str, tables: dict[str, DataFrame]) -> str:
+        """Write several tables as one new version of ``name``: readers see all of them or none."""
+        path = self.new_version_path(name)
+        for table, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{table}")
+        marker, fs = self._fs(f"{path}/_SUCCESS")
+        fs.create(marker).close()
+        return path
+
     def versions(self, name: str) -> list[str]:
         """Committed version paths of a table, oldest first."""
         p, fs = self._fs(self.table_dir(name))
@@ -77,11 +86,12 @@ class ParquetStore:
         v = self.versions(name)
         return v[-1] if v else None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, table: str | None = None) -> DataFrame:
+        """The newest version of ``name``, or of one of the ``table``s written together under it."""
         path = self.current(name)
         if path is None:
             raise FileNotFoundError(f"no committed version of table {name} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(f"{path}/{table}" if table else path)
 
     def has(self, name: str) -> bool:
         return self.current(name) is not None

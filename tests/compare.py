@@ -7,7 +7,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("booking", "company", "users", "upload_lines")
+TABLES = ("booking", "company", "users", "upload_lines", "front_desk_account")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -144,3 +144,14 @@ def test_usage_clusters_cover_companies(spark, small_dir):
 
 def test_company_identity_job_runs(spark, small_dir):
     assert quality_jobs.company_identity_groups(spark, small_dir).count() == inputs.clean_company(spark, small_dir).select("company_id").distinct().count()
+
+
+def test_lapsing_users_auc(spark, medium_dir):
+    scores = model_jobs.lapsing_user_model(spark, medium_dir)
+    days = inputs.booking_days(spark, medium_dir)
+    between = lambda a, b: days.where(F.col("created_date").between(a, b)).select(F.col("user_id").alias("userID")).distinct()
+    current = inputs.dim_user(spark, medium_dir).join(between("2023-04-01", "2023-05-30"), "userID", "left_semi")
+    stayed = between("2023-05-31", "2023-06-29").withColumn("stayed", F.lit(1.0))
+    judged = scores.join(stayed, "userID", "left").withColumn("label", 1 - F.coalesce("stayed", F.lit(0.0)))
+    assert judged.where("lapse_probability between 0 and 1").count() == current.count() == scores.count()
+    assert BinaryClassificationEvaluator(rawPredictionCol="lapse_probability").evaluate(judged) >= 0.65

@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from seatwise.jobs.inputs import clean_booking, star_from_dir
+from seatwise.jobs.inputs import clean_booking, clean_company, clean_users, star_from_dir
 from seatwise.operators import checks
 from seatwise.plans import pipeline
 from seatwise.sources import tables
@@ -31,15 +32,14 @@ def test_rerun_after_stop_equals_one_run(spark, small_dir, scratch):
     pipeline.load_star_schema(spark, small_dir, clean)
     stopped = ParquetStore(spark, os.path.join(scratch, "stopped"))
     full = pipeline.define_star(spark, booking, company, users)
-    stopped.write("dim_date", full["dim_date"])
-    partial = stopped.new_version_path("fact_booking")
-    full["fact_booking"].limit(5).write.parquet(partial)
-    os.remove(os.path.join(partial.replace("file:", ""), "_SUCCESS"))
-    assert not stopped.has("fact_booking")
+    partial = stopped.new_version_path("star")
+    full["dim_date"].write.parquet(f"{partial}/dim_date")
+    full["fact_booking"].limit(5).write.parquet(f"{partial}/fact_booking")
+    assert not stopped.has("star")
     pipeline.load_star_schema(spark, small_dir, stopped)
     pipeline.load_star_schema(spark, small_dir, stopped)
     for name in pipeline.STAR_TABLES:
-        r = checks.reconcile(clean.read(name), stopped.read(name)).first()
+        r = checks.reconcile(clean.read("star", name), stopped.read("star", name)).first()
         assert (r.missing_rows, r.extra_rows, r.columns_match) == (0, 0, True), name
 
 
@@ -80,3 +80,28 @@ def test_upsert_is_idempotent_and_keeps_newer_rows(spark, medium_dir, scratch):
     keys = once[["user_id", "booking_id"]].drop_duplicates()
     assert len(keys) == len(once)
     assert len(once) >= base.count()
+
+
+def test_nightly_run_fails_when_a_table_is_off(spark, small_dir, scratch, monkeypatch):
+    write = pipeline.write_star
+    short = lambda store, found: write(store, found | {"dim_user": found["dim_user"].where("userID % 2 = 0")})
+    monkeypatch.setattr(pipeline, "write_star", short)
+    with pytest.raises(RuntimeError, match="dim_user"):
+        pipeline.nightly_booking_run(spark, small_dir, ParquetStore(spark, scratch))
+
+
+def test_superseded_versions(spark, scratch):
+    store = ParquetStore(spark, scratch)
+    paths = [store.write("t", spark.range(n)) for n in range(3)]
+    assert [p.rsplit("/")[-1] for p in store.superseded("t", keep=2)] == [paths[0].rsplit("/")[-1]]
+    assert store.read("t").count() == 2
+
+
+def test_incremental_load_counts_changes_once(spark, medium_dir, scratch):
+    exports = {"booking": clean_booking(spark, medium_dir), "company": clean_company(spark, medium_dir), "users": clean_users(spark, medium_dir)}
+    lines, store = tables.read_upload_lines(spark, medium_dir), ParquetStore(spark, scratch)
+    first = {r.table_name: r for r in pipeline.incremental_star_load(spark, exports, lines, store).collect()}
+    assert set(first) == set(pipeline.STAR_TABLES) and first["fact_booking"].added_rows > 0 and first["dim_date"].added_rows == 0
+    merged = {kind: store.read(f"{kind}_clean") for kind in exports}
+    again = pipeline.incremental_star_load(spark, merged, lines, store).collect()
+    assert all((r.row_count, r.added_rows, r.removed_rows) == (first[r.table_name].row_count, 0, 0) for r in again)
