@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result SQL can state exactly.
 
 Each ``<job>.sql`` file reads the raw tables (``booking``, ``company``, ``users``,
-``upload_lines``) as views and returns what the job of the same name returns. The
+``upload_lines``, ``front_desk_account``) as views and returns what the job of the same name returns. The
 tests compare each job with its statement.
 """
 

@@ -5,8 +5,9 @@ carry no broadcast hint because their size is only known at run time. With adapt
 execution on, Spark measures the dimension after its (tiny) aggregate stage and turns
 the join into a broadcast hash join, falling back to a shuffle join if it is large.
 Bookings join users on a shuffle: both sides grow with the data. A kiosk account
-holding a large share of all bookings is a skewed key; adaptive skew-join handling
-splits its partition (see ``seatwise.session``).
+holding a large share of all bookings is a skewed key: the reports count bookings by
+user and day first (``booking_days``), and for the fact itself adaptive skew-join
+handling splits the account's partition (see ``seatwise.session``).
 """
 
 import datetime as dt

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from seatwise import schemas
 from seatwise.jobs.inputs import build_star
-from seatwise.operators import cleaning, star
-from seatwise.plans import reports
+from seatwise.operators import cleaning, history, star
+from seatwise.plans import reports, sql_reports
 from seatwise.sources.csv_files import read_csv
 
 COMPANY = """company_id,status,created_at,company_name
@@ -141,6 +141,31 @@ def test_reports(spark, star_tables):
     assert rolling == [4] + [2] * 6 + [1] + [0] * 5 + [1] * 7 + [0] * 10 + [1]
 
 
+def test_sql_statements_agree_with_reports(spark, star_tables):
+    sql_reports.register_views(star_tables.tables())
+    fact, cal = star_tables.fact_booking, star_tables.dim_date
+    for months in (2, 6):
+        assert sql_reports.headcount_daily(spark, D(2023, 5, 31), months).collect() == reports.headcount(fact, cal, months=months).collect()
+    for days in (0, 30, 59):
+        slow = reports.slow_first_booking(reports.first_booking(fact), star_tables.dim_user, star_tables.dim_company, days)
+        assert sorted(map(tuple, sql_reports.slow_first_booking(spark, days).collect())) == sorted(map(tuple, slow.collect()))
+    got = sql_reports.rolling_7d_bookings(spark, D(2023, 3, 1), D(2023, 3, 9)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, reports.rolling_bookings(fact, cal, D(2023, 3, 1), D(2023, 3, 9)).collect()))
+
+
+def test_user_versions_and_bookings_between_them(spark):
+    # Made-up users: 1 moves company, repeats a row, and moves back.
+    users = spark.createDataFrame(
+        [(1, D(2023, m, 1), c, "active", None) for m, c in ((1, 5), (2, 5), (3, 6), (3, 7), (4, 5))] + [(2, None, 5, "active", None)],
+        "rn long, created_at date, company_id long, status string, demo_user string").withColumn("created_at", F.col("created_at").cast("timestamp"))
+    versions = history.user_history(users)
+    assert [(r.company_id, r.valid_from.month, r.valid_to and r.valid_to.month, r.is_current) for r in versions.orderBy("valid_from").collect()] == [
+        (5, 1, 3, False), (6, 3, 4, False), (5, 4, None, True)]
+    booking = spark.createDataFrame([(1, 1, D(2022, 12, 1)), (1, 2, None), (1, 3, D(2023, 3, 1)), (1, 4, D(2023, 9, 1)), (2, 5, D(2023, 3, 1))],
+                                    "user_id long, booking_id long, created_at date").withColumn("created_at", F.col("created_at").cast("timestamp"))
+    assert {r.booking_id: r.company_id for r in history.bookings_as_of(booking, versions).collect()} == {1: None, 2: None, 3: 6, 4: 5}
+
+
 def test_calendar_rejects_reversed_bounds(spark):
     with pytest.raises(ValueError):
         star.dim_date(spark, D(2023, 5, 30), D(2022, 10, 1))
