@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatwise.functions import utc_date
 from seatwise.jobs import inputs
 from seatwise.operators import cleaning
 from seatwise.plans import usage
@@ -28,7 +29,8 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.booking_counts_rollup(inputs.star_from_dir(spark, data_dir, status_from="booking").fact_booking)
+    made = inputs.booking_users(spark, data_dir).withColumn("created_date", utc_date("created_at"))
+    return usage.booking_counts_rollup(made)
 
 
 def top_companies_by_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
