@@ -39,7 +39,8 @@ class WordEncoder:
         if len(known) + len(fresh) <= REMEMBERED_WORDS:
             known.update(fresh)
             return [b"".join(map(known.__getitem__, p)) for p in parts]
-        return [b"".join([known.get(word) or fresh[word] for word in p]) for p in parts]
+        # A known word can have no ids (a lone carriage return), so only None means unknown.
+        return [b"".join([ids if (ids := known.get(word)) is not None else fresh[word] for word in p]) for p in parts]
 
     def _encoded(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word.

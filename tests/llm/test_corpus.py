@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.llm import archives, decontamination, embeddings, language, near_duplicates, packing, repeated_passages, tokens, toxicity, urls
+from seatwise.llm import archives, decontamination, embeddings, language, near_duplicates, packing, repeated_passages, token_ids, tokens, toxicity, urls
 
 DOCS = "doc_id long, text string, score string, kept string"
 
@@ -116,6 +116,13 @@ def test_packing(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_token_ids_beyond_the_remembered_words(monkeypatch):
+    encoder = token_ids.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 7)
+    for text in ("one\r\n\r\ntwo \t three", "four\r\n\r\nfive \t six one"):  # only the words of the first are remembered
+        assert encoder([text]) == [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_embeddings(spark):
     draw = np.random.default_rng(2)
     base = draw.standard_normal((40, 16))
