@@ -12,8 +12,8 @@ single bytes up to ``length``. Spark brings equal ranks together at two of these
 
 Ranks travel packed, many per row. A task settles what repeats among its own documents before it
 sends anything, so that a passage of very many documents reaches the others once per task and slice.
-Ranks are 64-bit hashes: two different stretches count as equal with a probability of about 1 in 4
-billion once their first 24 bytes agree.
+Ranks are 64-bit hashes, compared in full: two different strings or stretches count as equal with a
+probability of 1 in 2^64, also where very many stretches share their 24 bytes.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ def _edges(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(keys[0]) > 0], changes, [True]]))
 
 
-def _packed(owner: np.ndarray, ids: np.ndarray, marks: np.ndarray, start: np.ndarray, count: np.ndarray, key: np.ndarray, bucket: np.ndarray) -> Iterator[dict]:
+def _packed(owner: np.ndarray, ids: np.ndarray, marks: np.ndarray, start: np.ndarray, count: np.ndarray, core: np.ndarray, key: np.ndarray, bucket: np.ndarray) -> Iterator[dict]:
     """Rows (bucket, ids, entries) after marking what a smaller id among the same entries has."""
     order = np.lexsort((ids[owner], key, bucket))
     same = np.concatenate([[False], (key[order][1:] == key[order][:-1]) & (bucket[order][1:] == bucket[order][:-1])])
@@ -109,31 +109,31 @@ def _packed(owner: np.ndarray, ids: np.ndarray, marks: np.ndarray, start: np.nda
     for a, b in zip(edges[:-1], edges[1:], strict=True):
         own = order[a:b]
         owners, sizes = np.unique(owner[own], return_counts=True)
-        parts = [np.where(settled[own], np.uint64(0), key[own]), (count[own] | settled[own] << 7).astype(np.uint8)]
+        parts = [np.where(settled[own], np.uint64(0), key[own]), np.where(settled[own], np.uint32(0), core[own]), (count[own] | settled[own] << 7).astype(np.uint8)]
         yield {"bucket": int(bucket[own[0]]), "ids": ids[owners].tobytes() + np.stack([marks[owners], sizes]).astype(np.int32).tobytes(), "entries": b"".join(p.tobytes() for p in parts) + _planes(np.diff(start[own], prepend=0))}
 
 
 def _unpacked(ids: bytes, entries: bytes) -> tuple[np.ndarray, ...]:
     n = len(ids) // 16
     who, (marks, sizes) = np.frombuffer(ids, np.int64, n), np.frombuffer(ids, np.int32, 2 * n, 8 * n).reshape(2, -1)
-    n = len(entries) // 17
-    return np.repeat(who, sizes), np.repeat(marks, sizes), np.cumsum(_from_planes(entries[9 * n :])), np.frombuffer(entries, np.uint8, n, 8 * n), np.frombuffer(entries, np.uint64, n)
+    n = len(entries) // 21
+    core, key = np.frombuffer(entries, np.uint32, n, 8 * n), np.frombuffer(entries, np.uint64, n)
+    return np.repeat(who, sizes), np.repeat(marks, sizes), np.cumsum(_from_planes(entries[13 * n :])), np.frombuffer(entries, np.uint8, n, 12 * n), core, key
 
 
 def _settle(by_core: bool, buckets: int):
     """Spans of each document that a smaller one has (even codes), or that need the next round (odd codes)."""
     def settle(part: pd.DataFrame) -> pd.DataFrame:
-        ids, marks, start, count, key = map(np.concatenate, zip(*map(_unpacked, part["ids"], part["entries"]), strict=True))
+        ids, marks, start, count, core, key = map(np.concatenate, zip(*map(_unpacked, part["ids"], part["entries"]), strict=True))
         known, count = count > 127, (count & 127).astype(np.int64)
         open_ = np.flatnonzero(~known)
-        order = open_[np.lexsort((ids[open_], key[open_]))]
-        k, who = key[order], ids[order]
-        first = np.concatenate([[True], k[1:] != k[:-1]])[: len(k)]
+        order = open_[np.lexsort((ids[open_], key[open_], core[open_]))]
+        c, k, who = core[order], key[order], ids[order]
+        new = np.concatenate([[True], c[1:] != c[:-1]])[: len(k)]
+        first = np.concatenate([[True], new[1:] | (k[1:] != k[:-1])])[: len(k)]
         repeated = who > who[np.flatnonzero(first)][np.cumsum(first) - 1] if len(k) else np.zeros(0, bool)
         next_round = np.zeros(len(k), bool)
         if by_core and len(k):
-            core = k >> np.uint64(32)
-            new = np.concatenate([[True], core[1:] != core[:-1]])
             group, at = np.cumsum(new) - 1, np.flatnonzero(new)
             least, most = np.minimum.reduceat(who, at), np.maximum.reduceat(np.where(repeated, np.iinfo(np.int64).min, who), at)
             next_round = ~repeated & (np.add.reduceat(first.astype(np.int64), at) > 1)[group] & (least < most)[group]
@@ -205,9 +205,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
             valid = np.arange(len(data)) <= (begins + sizes - length)[piece_of]
             start, count, core, rank = _stretches(data, valid, length)
             owner = piece_of[start]
-            key = (core & ~np.uint64(0xFFFFFFFF)) | (rank >> np.uint64(32))
             bucket = ((core & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
-            return pa.RecordBatch.from_pylist(list(_packed(owner, ids, marks, start - begins[owner] + offsets[owner], count, key, bucket)), schema)
+            return pa.RecordBatch.from_pylist(list(_packed(owner, ids, marks, start - begins[owner] + offsets[owner], count, (core >> np.uint64(32)).astype(np.uint32), rank, bucket)), schema)
 
         for part in slices(batches):
             for who, mark, text in zip(*(part.column(k).to_pylist() for k in range(3)), strict=True):
@@ -243,7 +242,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
             if who:
                 who, start, key = map(np.concatenate, (who, start, key))
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
-                yield pa.RecordBatch.from_pylist(list(_packed(who, ids, marks, start, np.ones(len(who), np.int64), key, bucket)), schema)
+                yield pa.RecordBatch.from_pylist(list(_packed(who, ids, marks, start, np.ones(len(who), np.int64), np.zeros(len(who), np.uint32), key, bucket)), schema)
 
     packed = "bucket long, ids binary, entries binary"
 

@@ -58,6 +58,13 @@ def test_repeated_passages_match_brute_force(docs, texts, empty):
     assert repeated_passages.cut_repeated_passages(empty).count() == 0
 
 
+def test_texts_that_share_less_than_a_passage_stay_whole(spark):
+    # One short line in very many surroundings: every string of 50 bytes occurs once.
+    texts = spark.range(400_000).select(F.col("id").alias("doc_id"), F.format_string("the shared line ends before this number: %09d", "id").alias("text"))
+    assert texts.where("octet_length(text) = 50").count() == 400_000
+    assert repeated_passages.cut_repeated_passages(texts).where("n_removed > 0").count() == 0
+
+
 def test_benchmark_passages(spark, docs, texts, empty, monkeypatch):
     words = texts[0].split()
     items = [(2, " ".join(words[10:25]).upper()), (10, "TWO -- words"), (3, None), (4, ""), (None, " ".join(words[100:110]))]
