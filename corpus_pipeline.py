@@ -18,8 +18,11 @@ from seatwise.session import job_dir
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without text or letters go."""
-    found = identify_language(docs, fit_language_model(docs))
+    """Documents in a language that can be told; those without text or letters go, and only those if no document has a language to learn from."""
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

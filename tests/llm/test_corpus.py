@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seatwise.llm import archives, decontamination, embeddings, language, near_duplicates, packing, repeated_passages, token_ids, tokens, toxicity, urls
 
 DOCS = "doc_id long, text string, score string, kept string"
@@ -163,3 +164,8 @@ def test_urls(spark):
     assert (got[2].host, got[2].path, got[2].rule, got[2].verdict) == ("a.b.org", "/x", "b.org/x", "block")
     assert (got[3].host, got[4].path, got[3].verdict, got[5].rule) == ("", "", "allow", None)
     assert urls.split_name("freebets", {"free": 5, "bets": 5}, 100) == ["free", "bets"]
+
+
+def test_pipeline_keeps_documents_without_labels(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, unlabelled, "").collect()) == [0, 1, 2, 3, 4, 5, 8, 10]
