@@ -27,9 +27,9 @@ def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def unique(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id, once if its row is repeated."""
     repeated = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -169,3 +169,7 @@ def test_urls(spark):
 def test_pipeline_keeps_documents_without_labels(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, unlabelled, "").collect()) == [0, 1, 2, 3, 4, 5, 8, 10]
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, docs):
+    assert sorted(r.doc_id for r in corpus_pipeline.unique(spark, docs.union(docs), "").collect()) == [0, 3, 4, 6, 7, 8, 9, 10]
