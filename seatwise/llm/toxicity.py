@@ -1,8 +1,8 @@
 """Toxicity by a weighted grammar over clauses.
 
 Five word classes read a clause from left to right: insults, threats, targets (who is addressed),
-negation and reported speech. Small transducers turn what they see into matches: an insult or threat
-alone, aimed at a target, negated, or reported as someone else's words. Each kind of match has a
+negation and reported speech. A transducer reads the whole clause and turns it into matches: an insult
+or threat alone, aimed at a target, negated, or reported as someone else's words. Each kind of match has a
 weight, and a text's score is the logistic function of its matches. Which words insult is learned
 from labelled texts, as whole words and as stems; the weights are fitted to the same texts.
 """
@@ -28,8 +28,6 @@ NEGATIONS = frozenset("not no never nobody isn't aren't wasn't don't nicht kein
 REPORTS = frozenset("said says say called calls wrote quote quoted reported sagte nannte dit disait appelé dijo llamó".split())
 THREATS = frozenset("kill hurt destroy beat shoot stab burn töten umbringen schlagen tuer frapper matar golpear".split())
 
-#: Words on either side of an insult or threat that can change what it means.
-REACH = 3
 #: Length of the stems that stand for all their endings.
 STEMS = (4, 5, 6)
 #: Terms that the learned list holds at most, the strongest first, and texts a term must occur in.
@@ -38,6 +36,13 @@ MAX_TERMS, MIN_TEXTS = 50_000, 5
 SAMPLE = 20_000
 KINDS = ("insult", "aimed insult", "negated insult", "reported insult", "threat", "aimed threat", "negated threat", "reported threat")
 
+#: For each class of words, the next state of a clause (plain, aimed, negated, reported), and where matches
+#: already read move among ``KINDS``. A negation behind an insult is about something else; verbs can have theirs behind them.
+_STEPS = {
+    **dict.fromkeys(TARGETS, ((1, 1, 2, 3), (1, 1, 2, 3, 5, 5, 6, 7))),
+    **dict.fromkeys(REPORTS, ((3, 3, 2, 3), (3, 3, 2, 3, 7, 7, 6, 7))),
+    **dict.fromkeys(NEGATIONS, ((2, 2, 2, 2), (0, 1, 2, 3, 6, 6, 6, 6))),
+}
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -67,12 +72,19 @@ class ToxicityModel:
             return total
         for clause in _CLAUSE.split(lowered):
             words = _WORD.findall(clause)
-            for at, word in enumerate(words):
+            if known.keys().isdisjoint(words):
+                continue
+            state, found = 0, [0.0] * len(KINDS)
+            for word in words:
+                if word in _STEPS:
+                    following, moves = _STEPS[word]
+                    state, before, found = following[state], found, [0.0] * len(KINDS)
+                    for kind, strength in zip(moves, before, strict=True):
+                        found[kind] += strength
                 if word in known:
-                    near = set(words[max(0, at - REACH) : at + REACH + 1])
-                    kind = 2 if near & NEGATIONS else 3 if near & REPORTS else 1 if near & TARGETS else 0
                     threat = known[word] == 0
-                    total[4 * threat + kind] += 1.0 if threat else known[word]
+                    found[4 * threat + state] += 1.0 if threat else known[word]
+            total += found
         return total
 
     def features(self, text: str | None) -> np.ndarray:

@@ -99,6 +99,15 @@ def test_toxicity(spark, docs, empty):
     assert toxicity.score_toxicity(empty, toxicity.ToxicityModel()).count() == 0
 
 
+def test_toxicity_reads_whole_clauses():
+    # Invented sentences: "grobble" stands for an insult.
+    model = toxicity.ToxicityModel({"grobble": 5.0})
+    cases = {"she said that the old house is a grobble": "reported insult", "it is not at all like any other grobble": "negated insult",
+             "you grobble never listen": "aimed insult", "a grobble": "insult", "kill one day soon all of you": "aimed threat", "no. a grobble": "insult"}
+    assert {text: toxicity.KINDS[model.matches(text).argmax()] for text in cases} == cases
+    assert all(np.count_nonzero(model.matches(text)) == 1 for text in cases)
+
+
 def test_token_counts_match_longest_match(docs, empty):
     vocabulary = [bytes([b]) for b in range(256)] + [b"ab", b"abc", b"bcd", b"cdef", b"abcdex", b" a"]
     automaton = tokens.LongestMatch.build(vocabulary)
