@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.archives import read_archives, write_archives
 from seatwise.llm.batches import held_out, read_table
+from seatwise.llm.collocations import collocations
 from seatwise.llm.decontamination import find_benchmark_passages
 from seatwise.llm.embeddings import link_similar_vectors
 from seatwise.llm.language import fit_language_model, identify_language
@@ -88,3 +89,8 @@ URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which page addresses to take, by rules and by the words in their hosts and paths."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))
