@@ -7,8 +7,7 @@ what the shards report is then counted in all texts, exactly.
 
 The union travels as a bit field of fixed size. It lets through every reported phrase and some
 others, which the exact counts remove. In very large corpora a shard's share is so small that it
-reports every phrase; the shards' own counts are then complete, and only phrases whose sum can
-still reach the support go into the field.
+reports every phrase; their sums are then complete, and only frequent phrases go into the field.
 """
 
 from __future__ import annotations
@@ -43,10 +42,9 @@ class Shard:
         data = "\n".join(texts).encode().translate(_BYTES).replace(b"\n", b" \n ")
         coded = pc.split_pattern(pa.array([data], pa.large_binary()), " ").flatten().dictionary_encode()
         self.vocabulary = coded.dictionary.to_pylist()
-        marks = np.array([{b"\n": -1, b"": -2}.get(word, 0) for word in self.vocabulary], np.int64)
-        words = coded.indices.to_numpy().astype(np.int64)
-        self.words = np.where(marks[words] < 0, marks[words], words)
-        self.words = self.words[self.words > -2]
+        numbers = np.array([{b"\n": -1, b"": -2}.get(word, k) for k, word in enumerate(self.vocabulary)], np.int32)
+        words = numbers[coded.indices.to_numpy()]
+        self.words = words[words > -2]
         seed = xxhash.xxh32_intdigest(language)
         self.hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in self.vocabulary], np.uint64)
 
@@ -55,7 +53,7 @@ class Shard:
 
         A phrase is looked at only if both phrases one word shorter inside it are wanted.
         """
-        code = np.append(self.words, -1)
+        code = np.append(self.words, -1).astype(np.int64)
         for length in range(1, longest + 1):
             at = np.flatnonzero(code >= 0)
             _, first, which, counts = np.unique(code[at], return_index=True, return_inverse=True, return_counts=True)
@@ -81,9 +79,8 @@ def _shards(batches: Iterator[pa.RecordBatch], size_limit: int) -> Iterator[tupl
             held[language].append(text)
             size[language] += n_bytes
         if sum(size.values()) >= size_limit:
-            yield from ((language, size[language], Shard(texts, language)) for language, texts in held.items())
-            held.clear(), size.clear()
-    yield from ((language, size[language], Shard(texts, language)) for language, texts in held.items())
+            yield from ((language, size.pop(language), Shard(held.pop(language), language)) for language in list(held))
+    yield from ((language, size.pop(language), Shard(held.pop(language), language)) for language in list(held))
 
 
 def _reported(texts: DataFrame, support: int, longest: int, shard_bytes: int) -> DataFrame:
@@ -107,13 +104,13 @@ def _reported(texts: DataFrame, support: int, longest: int, shard_bytes: int) ->
 def _bit_field(reported: DataFrame, support: int) -> np.ndarray:
     """Which hashes, modulo the field's size, belong to a phrase that may reach the support.
 
-    A shard that doesn't report a phrase holds it ``slack`` times at most.
+    A shard that doesn't report a phrase holds it ``slack`` times at most. What a language's shards may
+    hide together is largest in one language, and that is allowed for in all.
     """
-    slack = reported.where("phrase is null").groupBy("lang").agg(F.sum("slack").alias("all_slack")).orderBy(F.desc("all_slack")).limit(LANGUAGES)
+    hidden = reported.where("phrase is null").groupBy("lang").agg(F.sum("slack").alias("slack")).agg(F.max("slack")).first()[0] or 0
     sums = reported.where("phrase is not null").groupBy("lang", "phrase").agg(F.sum(F.col("n") - F.col("slack")).alias("n"))
-    possible = sums.join(F.broadcast(slack), "lang", "left").where(F.col("n") + F.coalesce("all_slack", F.lit(support)) >= support)
     bit = F.pmod("phrase", F.lit(FIELD)) + 1  # Spark's bitmaps count from 1
-    parts = possible.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    parts = sums.where(F.col("n") + hidden >= support).groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     field = np.zeros((FIELD // 32768, 4096), np.uint8)
     for row in parts.toLocalIterator():
         field[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
