@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwise.functions import confirmed
 from seatwise.operators import cleaning, intervals, star, transform
 from seatwise.plans import usage
-from seatwise.session import stored
 from seatwise.sources import tables
 
 
@@ -54,7 +53,7 @@ def build_star(booking: DataFrame, company: DataFrame, users: DataFrame, spark:
 
     The cleaned bookings are stored once: the fact and both status dimensions read them.
     """
-    booking_c = stored(cleaning.clean_booking(booking), "booking")
+    booking_c = cleaning.clean_booking(booking).checkpoint()
     booking_t = transform.transform_booking(booking_c)
     users_t = transform.transform_users(cleaning.clean_users(users))
     company_t = transform.transform_company(cleaning.clean_company(company))

@@ -73,7 +73,10 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the six star tables as SQL views and answer the first-booking question in SQL."""
+    """Register the six star tables as SQL views and answer the first-booking question in SQL.
+
+    The views stay for further statements; the cleaned bookings behind them go once they are dropped or replaced.
+    """
     sql_reports_views(spark, data_dir)
     return sql_statements.slow_first_booking(spark, days=30)
 

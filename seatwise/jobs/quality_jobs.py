@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwise import schemas
 from seatwise.jobs import inputs
 from seatwise.operators import checks, cleaning, identity, intervals, profiling
-from seatwise.session import job_dir, stored
+from seatwise.session import job_dir
 from seatwise.sources import csv_lines, tables
 from seatwise.sources.store import ParquetStore
 
@@ -61,11 +61,11 @@ def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_user_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.overlapping_pairs(stored(inputs.reservations(spark, data_dir), "reservations"))
+    return intervals.overlapping_pairs(inputs.reservations(spark, data_dir).checkpoint())
 
 
 def peak_concurrent_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intervals.peak_concurrency(stored(inputs.reservations(spark, data_dir), "reservations"))
+    return intervals.peak_concurrency(inputs.reservations(spark, data_dir).checkpoint())
 
 
 def hourly_desk_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +92,4 @@ def parse_upload_with_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the star with a missing or repeated reference, by rule."""
     found = inputs.star_from_dir(spark, data_dir).tables()
-    return checks.star_integrity(found | {"fact_booking": stored(found["fact_booking"], "fact_booking")})
+    return checks.star_integrity(found | {"fact_booking": found["fact_booking"].checkpoint()})

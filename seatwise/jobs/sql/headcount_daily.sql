@@ -1,52 +1,12 @@
-WITH cb AS (
-    SELECT * FROM booking
-    WHERE user_id IS NOT NULL AND booking_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY user_id, booking_id
-        ORDER BY created_at ASC NULLS LAST, status ASC NULLS LAST, checkin_status ASC NULLS LAST,
-                 booking_start_time ASC NULLS LAST, booking_end_time ASC NULLS LAST, is_demo ASC NULLS LAST) = 1
-),
-cu AS (
-    SELECT * FROM users
-    WHERE rn IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY rn
-        ORDER BY created_at ASC NULLS LAST, company_id ASC NULLS LAST, status ASC NULLS LAST,
-                 demo_user ASC NULLS LAST) = 1
-),
-tb AS (
-    SELECT user_id, booking_id, status, checkin_status, is_demo,
-           CAST(timezone('UTC', created_at) AS DATE) AS created_date,
-           CAST(timezone('UTC', booking_start_time) AS DATE) AS booking_start_date,
-           CAST(timezone('UTC', booking_end_time) AS DATE) AS booking_end_date
-    FROM cb
-),
-ut AS (
-    SELECT rn, company_id, status, demo_user, rn AS "userID", CAST(timezone('UTC', created_at) AS DATE) AS created FROM cu
-),
-ds AS (
-    SELECT status AS status_name, row_number() OVER (ORDER BY status ASC NULLS LAST) AS "status_ID"
-    FROM (SELECT DISTINCT status FROM cb)
-),
-dck AS (
-    SELECT checkin_status AS checkingstatus_name,
-           row_number() OVER (ORDER BY checkin_status ASC NULLS LAST) AS "checkingstatus_ID"
-    FROM (SELECT DISTINCT checkin_status FROM cb)
-),
-keyed AS (
-    SELECT tb.user_id, tb.booking_id, tb.status AS status_name, tb.checkin_status, tb.is_demo,
-           tb.created_date, tb.booking_start_date, tb.booking_end_date, ds."status_ID", dck."checkingstatus_ID"
-    FROM tb LEFT JOIN ds ON tb.status = ds.status_name
-            LEFT JOIN dck ON tb.checkin_status = dck.checkingstatus_name
-),
-f AS (
-    SELECT k.user_id, u.company_id, k.booking_id, k."checkingstatus_ID" AS checkingstatus_id, u.status,
-           k.created_date, k.booking_start_date, k.booking_end_date, k.status_name AS booking_status,
-           k."status_ID" AS status_id
-    FROM keyed k JOIN ut u ON k.user_id = u."userID"
-),
-cal AS (SELECT CAST(d AS DATE) AS date FROM generate_series(DATE '2022-10-01', DATE '2023-05-30', INTERVAL 1 DAY) t(d))
-SELECT cal.date, CAST(count(DISTINCT f.user_id) AS BIGINT) AS unique_users
-FROM f JOIN cal ON f.created_date = cal.date
-WHERE cal.date >= DATE '2022-11-30'
-GROUP BY cal.date ORDER BY cal.date
+-- People are counted as distinct (day, user) pairs; a booking belongs to the day of its earliest row.
+WITH seen AS (
+    SELECT DISTINCT user_id, CAST(timezone('UTC', min(created_at)) AS DATE) AS day
+    FROM booking
+    WHERE booking_id IS NOT NULL AND user_id IN (SELECT rn FROM users)
+    GROUP BY user_id, booking_id
+)
+SELECT day AS date, count(*) AS unique_users
+FROM seen
+WHERE day BETWEEN DATE '2022-11-30' AND DATE '2023-05-30'
+GROUP BY day
+ORDER BY day

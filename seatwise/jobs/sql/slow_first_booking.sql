@@ -1,67 +1,19 @@
-WITH cb AS (
-    SELECT * FROM booking
-    WHERE user_id IS NOT NULL AND booking_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY user_id, booking_id
-        ORDER BY created_at ASC NULLS LAST, status ASC NULLS LAST, checkin_status ASC NULLS LAST,
-                 booking_start_time ASC NULLS LAST, booking_end_time ASC NULLS LAST, is_demo ASC NULLS LAST) = 1
-),
-cu AS (
-    SELECT * FROM users
-    WHERE rn IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY rn
-        ORDER BY created_at ASC NULLS LAST, company_id ASC NULLS LAST, status ASC NULLS LAST,
-                 demo_user ASC NULLS LAST) = 1
-),
-tb AS (
-    SELECT user_id, booking_id, status, checkin_status, is_demo,
-           CAST(timezone('UTC', created_at) AS DATE) AS created_date,
-           CAST(timezone('UTC', booking_start_time) AS DATE) AS booking_start_date,
-           CAST(timezone('UTC', booking_end_time) AS DATE) AS booking_end_date
-    FROM cb
-),
-ut AS (
-    SELECT rn, company_id, status, demo_user, rn AS "userID", CAST(timezone('UTC', created_at) AS DATE) AS created FROM cu
-),
-ds AS (
-    SELECT status AS status_name, row_number() OVER (ORDER BY status ASC NULLS LAST) AS "status_ID"
-    FROM (SELECT DISTINCT status FROM cb)
-),
-dck AS (
-    SELECT checkin_status AS checkingstatus_name,
-           row_number() OVER (ORDER BY checkin_status ASC NULLS LAST) AS "checkingstatus_ID"
-    FROM (SELECT DISTINCT checkin_status FROM cb)
-),
-keyed AS (
-    SELECT tb.user_id, tb.booking_id, tb.status AS status_name, tb.checkin_status, tb.is_demo,
-           tb.created_date, tb.booking_start_date, tb.booking_end_date, ds."status_ID", dck."checkingstatus_ID"
-    FROM tb LEFT JOIN ds ON tb.status = ds.status_name
-            LEFT JOIN dck ON tb.checkin_status = dck.checkingstatus_name
-),
-f AS (
-    SELECT k.user_id, u.company_id, k.booking_id, k."checkingstatus_ID" AS checkingstatus_id, u.status,
-           k.created_date, k.booking_start_date, k.booking_end_date, k.status_name AS booking_status,
-           k."status_ID" AS status_id
-    FROM keyed k JOIN ut u ON k.user_id = u."userID"
-),
-cc AS (
-    SELECT * FROM company
-    WHERE company_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY company_id, company_name
-        ORDER BY created_at ASC NULLS LAST, status ASC NULLS LAST) = 1
-),
-ct AS (SELECT *, CAST(timezone('UTC', created_at) AS DATE) AS created_date FROM cc),
-du AS (
-    SELECT "userID", company_id, created FROM ut
+-- Members with a booking later than 30 days after they signed up, and none before that.
+WITH member AS (
+    SELECT rn, company_id, status, demo_user, CAST(timezone('UTC', created_at) AS DATE) + 30 AS deadline
+    FROM users
+    QUALIFY row_number() OVER (PARTITION BY rn ORDER BY users.created_at NULLS LAST, company_id NULLS LAST, status NULLS LAST, demo_user NULLS LAST) = 1
+), employer AS (
+    SELECT company_id, company_name, status
+    FROM company
+    QUALIFY row_number() OVER (PARTITION BY company_id, company_name ORDER BY created_at NULLS LAST, status NULLS LAST) = 1
+), late AS (
+    SELECT rn, company_id
+    FROM member m
     WHERE status = 'active' AND lower(trim(demo_user)) IN ('false', 'f', 'no', 'n', '0')
-),
-dc AS (SELECT company_id, company_name, created_date FROM ct WHERE status = 'active'),
-fb AS (SELECT user_id, company_id, min(created_date) AS first_booking_date FROM f GROUP BY user_id, company_id),
-slow AS (
-    SELECT fb.user_id, fb.company_id, dc.company_name
-    FROM fb JOIN du ON fb.user_id = du."userID" JOIN dc ON fb.company_id = dc.company_id
-    WHERE date_diff('day', du.created, fb.first_booking_date) > 30
+      AND EXISTS (FROM booking b WHERE b.user_id = m.rn AND booking_id IS NOT NULL AND CAST(timezone('UTC', b.created_at) AS DATE) > deadline)
+      AND NOT EXISTS (FROM booking b WHERE b.user_id = m.rn AND booking_id IS NOT NULL AND CAST(timezone('UTC', b.created_at) AS DATE) <= deadline)
 )
-SELECT * FROM slow
+SELECT rn AS user_id, company_id, company_name
+FROM late JOIN employer USING (company_id)
+WHERE employer.status = 'active'

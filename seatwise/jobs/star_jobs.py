@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.jobs import inputs
 from seatwise.operators import cleaning, history, star, transform
-from seatwise.session import stored
 from seatwise.sources import tables
 
 
@@ -67,7 +66,7 @@ def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    booking_c = stored(inputs.clean_booking(spark, data_dir), "booking")
+    booking_c = inputs.clean_booking(spark, data_dir).checkpoint()
     return star.attach_keys(transform.transform_booking(booking_c), star.dim_status(booking_c), star.dim_checkingstatus(booking_c))
 
 

@@ -8,7 +8,6 @@ from seatwise.functions import utc_date
 from seatwise.jobs import inputs
 from seatwise.operators import cleaning
 from seatwise.plans import usage
-from seatwise.session import stored
 from seatwise.sources import tables
 
 
@@ -55,7 +54,7 @@ def approx_top_booking_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_booking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usage.stratified_sample(stored(inputs.booking_users(spark, data_dir), "booking_users"), 0.01, seed=17)
+    return usage.stratified_sample(inputs.booking_users(spark, data_dir).checkpoint(), 0.01, seed=17)
 
 
 def cancellation_rate_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
