@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.session import job_dir
 from seatwise.sources.tables import stream_glob
-from seatwise.streaming import ingest
+from seatwise.streaming import facts, ingest
 
 
 def _paths(spark: SparkSession, name: str, source: str) -> ingest.StreamPaths:
@@ -19,7 +19,7 @@ def stream_clean_booking_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     source = stream_glob(data_dir, "booking")
     paths = _paths(spark, "stream_clean_booking", source)
     ingest.ingest_clean_bookings(spark, source, paths)
-    return ingest.publish_clean_bookings(spark, paths)
+    return ingest.clean_bookings(spark, paths)
 
 
 def stream_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +41,11 @@ def stream_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "stream_upload_validation", source)
     ingest.validate_uploads_stream(spark, source, paths)
     return ingest.upload_counts(spark, paths)
+
+
+def stream_fact_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking fact, brought up to date with all booking and user files that have arrived."""
+    booking, users = stream_glob(data_dir, "booking"), stream_glob(data_dir, "users")
+    paths = _paths(spark, "stream_fact_booking", f"{booking} {users}")
+    facts.stream_fact(spark, booking, users, paths)
+    return facts.current_fact(spark, paths)

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_once(df: DataFrame, path: str) -> None:
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to the folder ``path`` unless it exists; a replayed write changes nothing.
 
     Files are written to a hidden folder beside ``path``, which is renamed once it is complete. The
@@ -26,7 +26,7 @@ def write_once(df: DataFrame, path: str) -> None:
     if fs.exists(target):
         return
     attempt = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_attempts/{uuid.uuid4().hex}")
-    df.write.parquet(attempt.toString())
+    df.write.parquet(attempt.toString(), partitionBy=partition_by)
     if not fs.rename(attempt, target):
         raise OSError(f"could not rename {attempt.toString()} to {path}")
 

@@ -5,9 +5,8 @@ last committed micro-batch, and stateful operators restore their state store
 (RocksDB) to that batch, so nothing is counted twice or lost. A micro-batch that is
 replayed after a failure leaves the stored tables as they were:
 
-* cleaned bookings: the state keeps each key's best row (earliest created_at,
-  then the tie order of the batch cleaner); each batch stores the keys it improved
-  in its own folder, and ``publish_clean_bookings`` commits the best row per key;
+* cleaned bookings: each batch commits the table with each key's best row (earliest
+  created_at, then the tie order of the batch cleaner);
 * counts: each batch commits the whole table of counts, one row per day or hour;
 * delivered lines: each batch stores the lines it judged in its own folder. A line
   is judged once the header of its file has arrived, and waits until then.
@@ -19,7 +18,7 @@ key (bounded by the number of distinct keys, held in RocksDB off-heap).
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +27,7 @@ from seatwise.functions import utc_date
 from seatwise.operators.cleaning import BOOKING_KEYS, BOOKING_ORDER
 from seatwise.sources import csv_lines
 from seatwise.sources.store import ParquetStore, write_once
+from seatwise.streaming.current import CurrentTables
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -76,45 +76,48 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def _best_row_key(cols: list[str]) -> Column:
-    """Struct whose minimum is the clean-booking survivor: created_at then the tie columns, nulls last."""
-    parts = []
-    for c in BOOKING_ORDER:
-        parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
-    return F.struct(*parts)
+def best_rows(df: DataFrame, keys: list[str], order: list[str], schema: T.StructType) -> DataFrame:
+    """One row per key, the first under ``order`` (ascending, nulls last), which names all other columns."""
+    parts = [part for c in order for part in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("best"))
+    return best.select(*(F.col(c if c in keys else f"best.{c}").alias(c) for c in schema.fieldNames()))
 
 
 def best_booking_rows(df: DataFrame) -> DataFrame:
     """One row per (user_id, booking_id): the row with the smallest clean-booking order."""
-    return (
-        df.groupBy(*BOOKING_KEYS)
-        .agg(F.min(_best_row_key(BOOKING_ORDER)).alias("best"))
-        .select(*BOOKING_KEYS, *[F.col(f"best.{c}").alias(c) for c in BOOKING_ORDER])
-        .select(*schemas.BOOKING.fieldNames())
-    )
+    return best_rows(df, BOOKING_KEYS, BOOKING_ORDER, schemas.BOOKING)
 
 
-def ingest_clean_bookings(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
-                          max_files_per_trigger: int | None = None):
-    """Stream booking Parquet files; each batch adds the rows that it improved to ``booking_changes``."""
-    reader = spark.readStream.schema(schemas.BOOKING)
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    src = reader.parquet(source).dropna(subset=BOOKING_KEYS)
-    best = best_booking_rows(src)
+    return reader.parquet(source)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, paths.batch("booking_changes", batch_id))
 
-    writer = best.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(add)
-    return _run(writer, available_now)
+def store_booking_batch(batch: DataFrame, batch_id: int, tables: CurrentTables) -> None:
+    """Bring table ``booking_clean`` up to date with a micro-batch of bookings."""
+    known = tables.snapshot(before=batch_id)
+    batch = best_booking_rows(batch).persist()
+    touched = [row[0] for row in batch.select(tables.bucket(F.col("user_id"))).distinct().collect()]
+    before = tables.read("booking_clean", schemas.ddl(schemas.BOOKING), known, touched)
+    tables.write("booking_clean", best_booking_rows(before.unionByName(batch)), "user_id", batch_id)
+    tables.commit(known | dict.fromkeys(touched, batch_id), batch_id)
+    batch.unpersist()
 
 
-def publish_clean_bookings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Commit the bookings cleaned so far as the newest version of table ``booking_clean``; returns it."""
-    store = ParquetStore(spark, paths.root)
-    store.write("booking_clean", best_booking_rows(_read_or_empty(spark, paths.table("booking_changes"), schemas.BOOKING)))
-    return store.read("booking_clean")
+def ingest_clean_bookings(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
+                          max_files_per_trigger: int | None = None):
+    """Stream booking Parquet files into table ``booking_clean``, which is current after each batch."""
+    tables = CurrentTables(spark, paths.root)
+    rows = file_stream(spark, source, schemas.BOOKING, max_files_per_trigger).dropna(subset=BOOKING_KEYS)
+    writer = rows.writeStream.option("checkpointLocation", paths.checkpoint)
+    return _run(writer.foreachBatch(lambda batch, batch_id: store_booking_batch(batch, batch_id, tables)), available_now)
+
+
+def clean_bookings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The bookings cleaned so far, one row per (user_id, booking_id)."""
+    return CurrentTables(spark, paths.root).read("booking_clean", schemas.ddl(schemas.BOOKING))
 
 
 def _running_counts(counts: DataFrame, paths: StreamPaths, name: str, available_now: bool):
@@ -134,11 +137,8 @@ def current_counts(spark: SparkSession, paths: StreamPaths, name: str, schema: T
 def daily_headcount_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
                            max_files_per_trigger: int | None = None):
     """Distinct booking users per UTC date of created_at, kept current as bookings stream in."""
-    reader = spark.readStream.schema(schemas.BOOKING)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pairs = (
-        reader.parquet(source)
+        file_stream(spark, source, schemas.BOOKING, max_files_per_trigger)
         .where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
         .select(utc_date("created_at").alias("date"), "user_id")
         .dropDuplicates(["date", "user_id"])
@@ -153,11 +153,8 @@ DAILY_HEADCOUNT_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.St
 def hourly_counts_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
                          max_files_per_trigger: int | None = None):
     """Bookings per UTC clock hour of creation, exact repeats counted once."""
-    reader = spark.readStream.schema(schemas.BOOKING)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = (
-        reader.parquet(source)
+        file_stream(spark, source, schemas.BOOKING, max_files_per_trigger)
         .where(F.col("user_id").isNotNull() & F.col("booking_id").isNotNull() & F.col("created_at").isNotNull())
         .dropDuplicates(schemas.BOOKING.fieldNames())
     )
@@ -187,14 +184,12 @@ def store_upload_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> N
 def validate_uploads_stream(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True,
                             max_files_per_trigger: int | None = None):
     """Validate delivered lines as they arrive: accepted lines typed per kind, rejected to quarantine."""
-    reader = spark.readStream.schema(LINES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         store_upload_batch(batch, batch_id, paths)
 
-    writer = reader.parquet(source).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(store)
+    writer = lines.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(store)
     return _run(writer, available_now)
 
 

@@ -2,14 +2,18 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seatwise import schemas
 from seatwise.jobs.inputs import clean_booking
+from seatwise.operators.cleaning import clean_booking as clean_booking_rows
+from seatwise.operators.cleaning import clean_users
 from seatwise.sources import tables
 from seatwise.sources.csv_lines import judge_lines
-from seatwise.streaming import ingest
+from seatwise.streaming import facts, ingest
+from seatwise.streaming.current import CurrentTables
 from tests.compare import assert_same_rows
 
 
@@ -43,10 +47,46 @@ def test_clean_ingest_across_batches_and_restart(spark, odd_dir, scratch):
     _move_in(spark, parts[2:], source)
     ingest.ingest_clean_bookings(spark, source, paths, max_files_per_trigger=1)
     ingest.ingest_clean_bookings(spark, source, paths)
-    got = ingest.publish_clean_bookings(spark, paths)
+    got = ingest.clean_bookings(spark, paths)
     assert_same_rows(got, clean_booking(spark, odd_dir).toPandas())
 
 
+@pytest.mark.parametrize("order", [[("b", 0), ("u", 0), ("b", 1), ("u", 1)], [("u", 1), ("b", 1), ("u", 0), ("b", 0)]])
+def test_fact_from_two_streams_in_any_order(spark, odd_dir, scratch, order):
+    booking, users = tables.read_booking(spark, odd_dir), tables.read_users(spark, odd_dir)
+    parts = {"b": _split_into_files(spark, booking, os.path.join(scratch, "b"), 2, F.col("created_at").desc_nulls_first()),
+             "u": _split_into_files(spark, users, os.path.join(scratch, "u"), 2, F.col("created_at").desc_nulls_first())}
+    source = {kind: os.path.join(scratch, f"source-{kind}") for kind in parts}
+    for folder in source.values():
+        os.makedirs(folder)
+    paths = facts.StreamPaths(os.path.join(scratch, "stream"))
+    arrived = {"b": booking.limit(0), "u": users.limit(0)}
+    for kind, part in order:  # each run restarts the stream
+        _move_in(spark, [parts[kind][part]], source[kind])
+        arrived[kind] = arrived[kind].union(spark.read.parquet(parts[kind][part]))
+        facts.stream_fact(spark, source["b"], source["u"], paths)
+        expected = facts.join_fact(clean_booking_rows(arrived["b"]), clean_users(arrived["u"]))
+        assert_same_rows(facts.current_fact(spark, paths), expected.toPandas())
+    assert expected.count() > 100
+
+
+def test_stopped_batch_is_completed_by_its_replay(spark, odd_dir, scratch, monkeypatch):
+    booking, users = tables.read_booking(spark, odd_dir), tables.read_users(spark, odd_dir)
+    both = booking.select(F.struct("*").alias("booking"), F.lit(None).cast(schemas.USERS).alias("user")).union(
+        users.select(F.lit(None).cast(schemas.BOOKING).alias("booking"), F.struct("*").alias("user"))).where("coalesce(booking.user_id, user.rn) is not null and (user is not null or booking.booking_id is not null)")
+    current = CurrentTables(spark, scratch, buckets=4)
+    facts.store_fact_batch(both.where("user is not null"), 0, current)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(CurrentTables, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            facts.store_fact_batch(both.where("booking is not null"), 1, current)
+    assert current.read("fact_booking", facts.FACT).count() == 0
+    for _ in range(2):
+        facts.store_fact_batch(both.where("booking is not null"), 1, current)
+        assert_same_rows(current.read("fact_booking", facts.FACT), facts.join_fact(clean_booking_rows(booking), clean_users(users)).toPandas())
+    assert len(current.superseded("fact_booking")) <= 1
+
+
 def test_counts_streams_resume_without_double_counting(spark, odd_dir, scratch):
     booking = tables.read_booking(spark, odd_dir)
     parts = _split_into_files(spark, booking, os.path.join(scratch, "parts"), 3, F.col("booking_id").desc_nulls_first())
