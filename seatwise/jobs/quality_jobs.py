@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise import schemas
 from seatwise.jobs import inputs
-from seatwise.operators import checks, cleaning, identity, intervals, profiling
+from seatwise.operators import checks, cleaning, identity, intervals, names, profiling
 from seatwise.session import job_dir
 from seatwise.sources import csv_lines, tables
 from seatwise.sources.store import ParquetStore
@@ -93,3 +93,8 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the star with a missing or repeated reference, by rule."""
     found = inputs.star_from_dir(spark, data_dir).tables()
     return checks.star_integrity(found | {"fact_booking": found["fact_booking"].checkpoint()})
+
+
+def misspelled_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of company names that share at least half of their three-letter pieces, for review."""
+    return names.misspelled_companies(inputs.clean_company(spark, data_dir))

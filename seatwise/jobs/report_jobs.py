@@ -77,3 +77,8 @@ def time_to_first_booking_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return reports.time_to_first_booking_quantiles(
         inputs.dim_user(spark, data_dir), first, inputs.dim_company(spark, data_dir)
     )
+
+
+def first_booking_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each company's users who still wait for their first booking some days after sign-up."""
+    return reports.first_booking_survival(inputs.booking_days(spark, data_dir), inputs.dim_user(spark, data_dir))

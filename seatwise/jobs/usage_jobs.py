@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions import utc_date
 from seatwise.jobs import inputs
-from seatwise.operators import cleaning
+from seatwise.operators import cleaning, desks
 from seatwise.plans import usage
 from seatwise.sources import tables
 
@@ -71,3 +71,8 @@ def kiosk_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def desk_utilisation_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied desk-hours per company and week, and their share of the company's busiest week."""
     return usage.desk_utilisation(inputs.reservations(spark, data_dir))
+
+
+def desk_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A desk number for every confirmed reservation, with as few desks per company as possible."""
+    return desks.assign_desks(inputs.reservations(spark, data_dir).where("company_id is not null"))

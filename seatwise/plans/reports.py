@@ -232,3 +232,21 @@ def time_to_first_booking_quantiles(dim_user: DataFrame, first: DataFrame, dim_c
             F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY days)").cast("int").alias("p90_days"),
         )
     )
+
+
+def first_booking_survival(fact: DataFrame, dim_user: DataFrame) -> DataFrame:
+    """(company_id, days, at_risk, first_bookings, waiting_share): the Kaplan-Meier estimate of users still without a booking.
+
+    A user who hasn't booked counts as waiting until the last day of the fact. There is one row for each
+    number of days after which a user of the company first booked.
+    """
+    last = fact.agg(F.max("created_date")).first()[0]
+    first = fact.groupBy("user_id").agg(F.min("created_date").alias("first"))
+    users = dim_user.where(F.col("company_id").isNotNull() & (F.col("created") <= F.lit(last).cast("date")))
+    users = users.join(first, F.col("userID") == F.col("user_id"), "left")
+    waited = F.greatest(F.datediff(F.coalesce("first", F.lit(last).cast("date")), "created"), F.lit(0))
+    by_day = users.groupBy("company_id", waited.alias("days")).agg(F.count("*").alias("users"), F.count("first").alias("first_bookings"))
+    at_risk = F.sum("users").over(Window.partitionBy("company_id").orderBy(F.desc("days")))
+    by_day = by_day.withColumn("at_risk", at_risk).where("first_bookings > 0")
+    share = F.product(1 - F.col("first_bookings") / F.col("at_risk")).over(Window.partitionBy("company_id").orderBy("days"))
+    return by_day.select("company_id", "days", "at_risk", "first_bookings", share.alias("waiting_share"))
