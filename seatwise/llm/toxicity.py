@@ -1,10 +1,11 @@
 """Toxicity by a weighted grammar over clauses.
 
-Five word classes read a clause from left to right: insults, threats, targets (who is addressed),
-negation and reported speech. A transducer reads the whole clause and turns it into matches: an insult
-or threat alone, aimed at a target, negated, or reported as someone else's words. Each kind of match has a
-weight, and a text's score is the logistic function of its matches. Which words insult is learned
-from labelled texts, as whole words and as stems; the weights are fitted to the same texts.
+Small transducers read a clause from left to right. Insults and threats put out matches; those for targets
+(who is addressed), reported speech and negation mark the matches beside them. Composed, they read a whole
+clause at once and turn it into matches of eight kinds: an insult or threat alone, aimed at someone,
+reported as someone else's words, or negated. Each kind has a weight, and a text's score is the logistic
+function of its matches. Which words insult is learned from labelled texts, as whole words and as stems.
+The weights start from values that rank the kinds, and labelled texts move those that they have examples of.
 """
 
 from __future__ import annotations
@@ -23,26 +24,48 @@ from seatwise.llm.batches import append_columns, slices
 from seatwise.llm.shingles import shingle_set
 
 #: Words that aim a clause at someone, turn it around, report it or threaten, in four languages.
-TARGETS = frozenset("you your yours u he she they them him her du dich dir ihr euch tu te toi vous usted ustedes ti".split())
+TARGETS = frozenset("you your yours u them him her du dich dir ihr euch tu te toi vous usted ustedes ti".split())
 NEGATIONS = frozenset("not no never nobody isn't aren't wasn't don't nicht kein keine nie pas jamais ne nunca jamás".split())
 REPORTS = frozenset("said says say called calls wrote quote quoted reported sagte nannte dit disait appelé dijo llamó".split())
 THREATS = frozenset("kill hurt destroy beat shoot stab burn töten umbringen schlagen tuer frapper matar golpear".split())
 
 #: Length of the stems that stand for all their endings.
 STEMS = (4, 5, 6)
-#: Terms that the learned list holds at most, the strongest first, and texts a term must occur in.
-MAX_TERMS, MIN_TEXTS = 50_000, 5
+#: Terms that the learned list holds at most, the strongest first; it travels to every task.
+MAX_TERMS = 50_000
 #: Labelled texts that a model is fitted to at most, drawn by a hash of their ids.
 SAMPLE = 20_000
-KINDS = ("insult", "aimed insult", "negated insult", "reported insult", "threat", "aimed threat", "negated threat", "reported threat")
-
-#: For each class of words, the next state of a clause (plain, aimed, negated, reported), and where matches
-#: already read move among ``KINDS``. A negation behind an insult is about something else; verbs can have theirs behind them.
-_STEPS = {
-    **dict.fromkeys(TARGETS, ((1, 1, 2, 3), (1, 1, 2, 3, 5, 5, 6, 7))),
-    **dict.fromkeys(REPORTS, ((3, 3, 2, 3), (3, 3, 2, 3, 7, 7, 6, 7))),
-    **dict.fromkeys(NEGATIONS, ((2, 2, 2, 2), (0, 1, 2, 3, 6, 6, 6, 6))),
-}
+#: What can be said of a match; a later mark outweighs an earlier one.
+MARKS = ("plain", "aimed", "reported", "negated")
+KINDS = (*(f"{mark} insult" for mark in MARKS), *(f"{mark} threat" for mark in MARKS))
+#: Strength of a threatening verb, like that of a clear insult.
+THREAT = 6.0
+
+
+@dataclass(frozen=True)
+class Marker:
+    """A transducer that marks what follows one of its words in the clause, and the threats before it.
+
+    Verbs can have their object, their negation or the speaker behind them. ``insults_before`` says whether
+    that is so for insults too.
+    """
+
+    words: frozenset[str]
+    mark: int
+    insults_before: bool
+
+
+def composed(markers: list[Marker]) -> dict[str, tuple[tuple[int, ...], tuple[int, ...]]]:
+    """One transducer for all: for each word, the next state of the clause, and where matches already read move among ``KINDS``."""
+    steps = {}
+    for marker in markers:
+        marked = tuple(max(state, marker.mark) for state in range(len(MARKS)))
+        insults = marked if marker.insults_before else tuple(range(len(MARKS)))
+        steps |= dict.fromkeys(marker.words, (marked, (*insults, *(len(MARKS) + state for state in marked))))
+    return steps
+
+
+_STEPS = composed([Marker(TARGETS, 1, True), Marker(REPORTS, 2, True), Marker(NEGATIONS, 3, False)])
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -55,8 +78,8 @@ def terms_of(words: set[str]) -> set[str]:
 @dataclass
 class ToxicityModel:
     insults: dict[str, float] = field(default_factory=dict)  # term -> log odds
-    weights: tuple[float, ...] = (1.0, 1.5, 0.3, 0.3, 0.2, 1.5, 0.0, 0.0)
-    bias: float = -3.0
+    weights: tuple[float, ...] = (2.5, 3.0, 0.5, 0.3, 0.8, 4.0, 0.5, 0.0)
+    bias: float = -4.0
 
     def strength(self, word: str) -> float:
         """Log odds of the word itself or of its strongest stem; 0 if it is no insult."""
@@ -83,12 +106,12 @@ class ToxicityModel:
                         found[kind] += strength
                 if word in known:
                     threat = known[word] == 0
-                    found[4 * threat + state] += 1.0 if threat else known[word]
+                    found[len(MARKS) * threat + state] += THREAT if threat else known[word]
             total += found
         return total
 
     def features(self, text: str | None) -> np.ndarray:
-        return np.minimum(self.matches(text) / 5, 3)
+        return np.log1p(self.matches(text))
 
     def score(self, text: str | None) -> float:
         z = float(self.features(text) @ np.array(self.weights)) + self.bias
@@ -113,7 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_co
     rows = found.mapInArrow(keyed, "text string, toxic int, key long").dropDuplicates(["key"]).drop("key").checkpoint()
     texts = dict(rows.groupBy("toxic").count().collect())
     if len(texts) < 2:
-        return ToxicityModel(bias=-3.0 if 0 in texts or not texts else 3.0)
+        return ToxicityModel(bias=4.0 if 1 in texts else -4.0)
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -125,7 +148,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_co
 
     counted = rows.mapInArrow(terms, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds = F.log((F.col("toxic") + 0.5) / (texts[1] + 1)) - F.log((F.col("clean") + 0.5) / (texts[0] + 1))
-    strong = counted.where(F.col("toxic") >= MIN_TEXTS).withColumn("odds", odds).where("odds > 3").orderBy(F.desc("odds"), "term").limit(MAX_TERMS)
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))  # of the log odds
+    strong = counted.withColumn("odds", odds).where((F.col("odds") > 3) & (F.col("odds") > 3 * error)).orderBy(F.desc("odds"), "term").limit(MAX_TERMS)
     model = ToxicityModel({r.term: r.odds for r in strong.collect()})
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,11 +164,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_co
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Newton steps with a small ridge, halved until the loss falls."""
-    loss = lambda w: np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ w)).sum() + w @ w / 2
+    """Newton steps, halved until the loss falls; weights that the data don't need to move stay at their start."""
+    start = theta
+    loss = lambda w: np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ w)).sum() + (w - start) @ (w - start) / 2
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -500, 500)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(theta)), x.T @ (y - p) - theta)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(theta)), x.T @ (y - p) - (theta - start))
         while loss(theta + step) > loss(theta) and np.abs(step).max() > 1e-6:
             step = step / 2
         theta = theta + step

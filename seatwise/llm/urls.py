@@ -3,7 +3,10 @@
 Host names run words together. A unigram model of the words that the pages themselves use, with the
 unwanted words below, splits each name where the product of word probabilities is largest (Viterbi).
 Multinomial naive Bayes then scores host words and path tokens. It learns from the addresses: those
-whose host has an unwanted word are examples of what to block, all others of what to allow.
+whose host has an unwanted word are examples of what to block, all others of what to allow. So it also
+learns the words that keep company with unwanted ones, and blocks hosts that the list doesn't name.
+Each class's token shares lean on those of all addresses, so a token tells nothing until it is more
+common in one class, however few pages that class has.
 """
 
 from __future__ import annotations
@@ -23,8 +26,11 @@ UNWANTED = ("ad", "ads", "adult", "advert", "bet", "bets", "betting", "casino",
             "pharmacy", "pill", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "xxx")
 #: Words that unwanted hosts often join to others, so that names split in front of them.
 COMPANIONS = ("buy", "cheap", "farm", "free", "online", "shop", "track", "win")
-LONGEST_WORD = 24
-BUCKETS = 1 << 16
+#: A host name's parts have 63 characters at most, so no word in them is longer.
+LONGEST_WORD = 63
+BUCKETS = 1 << 20
+#: How many tokens with the shares of all addresses are added to each class.
+LEANING = 10
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -66,46 +72,53 @@ def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
-def host_words(hosts: DataFrame, texts: DataFrame) -> DataFrame:
-    """(host, words) for distinct ``host`` values, with word counts over all of ``texts`` (column ``text``)."""
+def host_words(hosts: DataFrame, texts: DataFrame, given: tuple[str, ...]) -> DataFrame:
+    """(host, words) for distinct ``host`` values, with word counts over all of ``texts`` (column ``text``); ``given`` words count as known."""
     labels = hosts.select("host", F.explode(F.array_distinct(F.split("host", r"[^a-z]+"))).alias("label")).where("label != ''")
     names = labels.select("label").distinct()
     pieces = names.select("label", F.explode(F.sequence(F.lit(1), F.length("label"))).alias("at"))
     pieces = pieces.select("label", F.explode(F.expr(f"transform(sequence(1, least({LONGEST_WORD}, length(label) - at + 1)), n -> substring(label, at, n))")).alias("word")).where("length(word) > 1").distinct()
     counts = texts.select(F.explode(F.split(F.translate("text", _UPPER, _LOWER), r"[^a-z]+")).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("word != ''").checkpoint()
     total = (counts.agg(F.sum("n")).first()[0] or 0) + 1
-    given = {w: 1 + total // 1000 for w in (*UNWANTED, *COMPANIONS)}
+    known_words = dict.fromkeys(given, 1 + total // 1000)
     known = pieces.join(counts, "word").groupBy("label").agg(F.collect_list(F.struct("word", "n")).alias("known"))
 
     def split(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [split_name(label, {r["word"]: r["n"] for r in (rows if rows is not None else ())} | given, total) for label, rows in zip(part["label"], part["known"], strict=True)]
+            found = [split_name(label, {r["word"]: r["n"] for r in (rows if rows is not None else ())} | known_words, total) for label, rows in zip(part["label"], part["known"], strict=True)]
             yield pd.DataFrame({"label": part["label"], "words": found})
 
     words = names.join(known, "label", "left").mapInPandas(split, "label string, words array<string>")
     return labels.join(words, "label").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words"))
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url", text_col: str = "html") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url", text_col: str = "html",
+               unwanted: tuple[str, ...] = UNWANTED, companions: tuple[str, ...] = COMPANIONS) -> DataFrame:
     """(id, host, path, rule, verdict, block_score) for each row of ``pages``.
 
-    A rule decides where one fits; elsewhere a positive ``block_score`` (log odds) blocks. An address
-    that is null or has no ``://`` has an empty host and path, no rule and no words, and is allowed.
+    A rule decides where one fits; elsewhere a positive ``block_score`` (log odds) blocks. ``unwanted`` are
+    host words of sites to block, ``companions`` words that often stand beside them. An address that is
+    null or has no ``://`` has an empty host and path, no rule and no words, and is allowed. Repeated rows
+    count as often as they come; without any unwanted host, only rules block.
     """
     judged = pages.select(id_col, host_of(url_col).alias("host"), path_of(url_col).alias("path"))
-    hosts = host_words(judged.select("host").distinct(), pages.select(F.col(text_col).alias("text"))).checkpoint()
+    hosts = host_words(judged.select("host").distinct(), pages.select(F.col(text_col).alias("text")), (*unwanted, *companions)).checkpoint()
     tokens = F.concat(F.coalesce("words", F.array().cast("array<string>")), F.transform(F.array_remove(F.split(F.regexp_replace(F.translate("path", _UPPER, _LOWER), "[0-9]+", "0"), "[^a-z0]+"), ""), lambda t: F.concat(F.lit("/"), t)))
-    rows = judged.join(hosts, "host", "left").select(id_col, "host", "path", F.coalesce(F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED))), F.lit(False)).alias("unwanted"), F.transform(tokens, lambda t: F.pmod(F.hash(t), F.lit(BUCKETS))).alias("tokens"))
+    rows = judged.join(hosts, "host", "left").select(id_col, "host", "path", F.coalesce(F.arrays_overlap("words", F.array(*map(F.lit, unwanted)).cast("array<string>")), F.lit(False)).alias("unwanted"), F.transform(tokens, lambda t: F.pmod(F.hash(t), F.lit(BUCKETS))).alias("tokens"))
     counted = rows.select("unwanted", F.explode("tokens").alias("token")).groupBy("token").agg(F.count_if("unwanted").alias("block"), F.count_if(~F.col("unwanted")).alias("allow")).toPandas()
+    pages_of = dict(rows.groupBy("unwanted").count().collect())
     counts = np.zeros((BUCKETS, 2))
     counts[counted["token"]] = counted[["block", "allow"]]
-    shares = (counts + 0.1) / (counts.sum(0) + 0.1 * BUCKETS)
-    odds = np.log(shares[:, 0] / shares[:, 1]) if counts[:, 0].any() else np.zeros(BUCKETS)
-    odds[counts.sum(1) == 0] = 0
-    prior = math.log((counts[:, 0].sum() + 1) / (counts[:, 1].sum() + 1))
+    overall = counts.sum(1, keepdims=True) / max(counts.sum(), 1)
+    shares = (counts + LEANING * overall) / (counts.sum(0) + LEANING)
+    odds = np.zeros(BUCKETS)
+    seen = counts.sum(1) > 0
+    odds[seen] = np.log(shares[seen, 0] / shares[seen, 1])
+    prior = math.log((pages_of.get(True, 0) + 1) / (pages_of.get(False, 0) + 1))
+    blocks = True in pages_of
 
     def compute():
-        return lambda lists: [[float(odds[t].sum()) + prior if t else 0.0 for t in lists]]
+        return lambda lists: [[float(odds[t].sum()) + prior if t and blocks else 0.0 for t in lists]]
 
     scored = append_columns(rows, "tokens", "block_score double", compute)
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)

@@ -103,11 +103,20 @@ def test_toxicity_reads_whole_clauses():
     # Invented sentences: "grobble" stands for an insult.
     model = toxicity.ToxicityModel({"grobble": 5.0})
     cases = {"she said that the old house is a grobble": "reported insult", "it is not at all like any other grobble": "negated insult",
-             "you grobble never listen": "aimed insult", "a grobble": "insult", "kill one day soon all of you": "aimed threat", "no. a grobble": "insult"}
+             "you grobble never listen": "aimed insult", "a grobble": "plain insult", "kill one day soon all of you": "aimed threat", "no. a grobble": "plain insult"}
     assert {text: toxicity.KINDS[model.matches(text).argmax()] for text in cases} == cases
     assert all(np.count_nonzero(model.matches(text)) == 1 for text in cases)
 
 
+def test_threats_without_examples(spark, small_dir):
+    # The labelled texts hold insults only; the sentences below are made up.
+    for folder in (small_dir, small_dir.replace("sf0.001", "sf0.01")):
+        docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+        model = toxicity.fit_toxicity(docs, labels.where("crc32(cast(cast(doc_id as string) as binary)) % 5 != 0"))
+        assert all(model.score(t) > 0.5 for t in ("I will kill you.", "we are going to hurt them", "ich werde dich töten"))
+        assert all(model.score(t) < 0.5 for t in ("She said he would kill them.", "I will not hurt you.", "the weather is fine", "they shoot a film", None))
+
+
 def test_token_counts_match_longest_match(docs, empty):
     vocabulary = [bytes([b]) for b in range(256)] + [b"ab", b"abc", b"bcd", b"cdef", b"abcdex", b" a"]
     automaton = tokens.LongestMatch.build(vocabulary)
@@ -175,6 +184,35 @@ def test_urls(spark):
     assert urls.split_name("freebets", {"free": 5, "bets": 5}, 100) == ["free", "bets"]
 
 
+def test_unwanted_hosts(spark):
+    # Invented sites: "lottery" is on no list, but keeps company with words that unwanted hosts share.
+    hosts = [f"site{k % 40}.test" for k in range(2000)] + ["win-casino.test", "winpoker.test", "win-bets.test", "spam.test"] * 10
+    pages = [(k, f"http://{host}/en/{k}.html", "win a lottery or read about this site") for k, host in enumerate([*hosts, "win-lottery.test", "lottery.test"])]
+    rows = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), []).collect()
+    assert {r.host for r in rows if r.verdict == "block"} == {"win-casino.test", "winpoker.test", "win-bets.test", "spam.test", "win-lottery.test"}
+    allowed = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [], unwanted=(), companions=())
+    assert allowed.where("verdict = 'block'").count() == 0
+
+
+def test_pipeline_leaves_other_columns_alone(spark, texts, scratch):
+    # Made-up documents whose own columns are named like results of the stages.
+    own = "score string, kept string, n_words string, lang_pred string, contaminated int, n_removed string, `a.b` string, rest string"
+    passage = "the passage that two documents share is longer than fifty bytes � é"
+    rows = [(k, t, "en", None, "quality 7", "yes", "many", "x", 3, "y", "z", "r") for k, t in enumerate([*texts, f"� one {passage}", f"� two � {passage}"])]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, n_chars long, {own}")
+    spark.createDataFrame([("1", " ".join(texts[10].split()[:30]))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, scratch)
+        assert found.columns == docs.columns, name
+        path = f"{scratch}/{name}"
+        found.write.parquet(path)
+        docs = spark.read.parquet(path)
+    left = {r.doc_id: r for r in docs.collect()}
+    assert all(tuple(r)[4:] == rows[0][4:] for r in left.values())
+    assert set(left) == {0, 3, 4, 8, 11, 12} and (left[12].text, left[12].n_chars) == ("� two �", 7)
+    assert corpus_pipeline.packed(spark, docs, scratch).select("doc_id").distinct().count() == len(left)
+
+
 def test_pipeline_keeps_documents_without_labels(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, unlabelled, "").collect()) == [0, 1, 2, 3, 4, 5, 8, 10]
