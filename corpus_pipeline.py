@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.batches import read_table
+from seatwise.llm.batches import read_table, whole_characters
 from seatwise.llm.decontamination import find_benchmark_passages
 from seatwise.llm.language import UNDETERMINED, fit_language_model, identify_language
 from seatwise.llm.near_duplicates import near_duplicates
@@ -17,33 +17,43 @@ from seatwise.llm.repeated_passages import cut_repeated_passages
 from seatwise.session import job_dir
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with every column but the text in ``rest``, where no result of an operator can replace it."""
+    return docs.select("doc_id", "text", F.struct(*(f"`{name}`" for name in docs.columns if name != "text")).alias("rest"))
+
+
+def restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return found.select(*(F.col("text") if name == "text" else F.col(f"rest.`{name}`").alias(name) for name in docs.columns))
+
+
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that can be told; those without text or letters go, and only those if no document has a language to learn from."""
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, model)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    found = identify_language(set_aside(docs), model)
+    return restored(found.where(F.col("lang_pred") != UNDETERMINED), docs)
 
 
 def unique(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id, once if its row is repeated."""
     repeated = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns)).dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; a character cut in two goes, and so does a document of which nothing is left."""
-    cut = cut_repeated_passages(docs)
-    left = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    cut = cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", left)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cut = cut_repeated_passages(set_aside(docs)).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole_characters(F.when(F.col("n_removed") > 0, F.col("kept"))))
+    left = restored(cut.withColumn("text", text), docs)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    found = find_benchmark_passages(set_aside(docs), read_table(spark, data_dir, "benchmark"))
+    return restored(found.where(~F.col("contaminated")), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
