@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +67,3 @@ def append_columns(df: DataFrame, text_col: str, schema: str, compute: Callable[
             yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=names)
 
     return df.mapInArrow(run, T.StructType(df.schema.fields + new.fields))
-
-
-def _whole_characters(data: pd.Series) -> pd.Series:
-    return data.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
-
-
-#: UTF-8 bytes as text, without the bytes of characters that were cut in two.
-whole_characters = F.pandas_udf(_whole_characters, T.StringType())

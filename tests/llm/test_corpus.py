@@ -185,11 +185,11 @@ def test_urls(spark):
 
 
 def test_unwanted_hosts(spark):
-    # Invented sites: "lottery" is on no list, but keeps company with words that unwanted hosts share.
-    hosts = [f"site{k % 40}.test" for k in range(2000)] + ["win-casino.test", "winpoker.test", "win-bets.test", "spam.test"] * 10
-    pages = [(k, f"http://{host}/en/{k}.html", "win a lottery or read about this site") for k, host in enumerate([*hosts, "win-lottery.test", "lottery.test"])]
+    # Invented sites: no word of "cheap-win" is unwanted, but both keep company with unwanted words.
+    hosts = [f"site{k % 40}.test" for k in range(2000)] + ["win-casino.test", "winpoker.test", "cheap-pills.test", "spam.test"] * 10
+    pages = [(k, f"http://{host}/en/{k}.html", "win a lottery or read about this site") for k, host in enumerate([*hosts, "cheap-win.test", "lottery.test"])]
     rows = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), []).collect()
-    assert {r.host for r in rows if r.verdict == "block"} == {"win-casino.test", "winpoker.test", "win-bets.test", "spam.test", "win-lottery.test"}
+    assert {r.host for r in rows if r.verdict == "block"} == {"win-casino.test", "winpoker.test", "cheap-pills.test", "spam.test", "cheap-win.test"}
     allowed = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [], unwanted=(), companions=())
     assert allowed.where("verdict = 'block'").count() == 0
 
