@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.batches import read_table, whole_characters
+from seatwise.llm.batches import read_table
 from seatwise.llm.decontamination import find_benchmark_passages
 from seatwise.llm.language import UNDETERMINED, fit_language_model, identify_language
 from seatwise.llm.near_duplicates import near_duplicates
@@ -18,13 +18,13 @@ from seatwise.session import job_dir
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
-    """``docs`` with every column but the text in ``rest``, where no result of an operator can replace it."""
-    return docs.select("doc_id", "text", F.struct(*(f"`{name}`" for name in docs.columns if name != "text")).alias("rest"))
+    """``docs`` with numbers for the names of all columns but id and text, so that no result of an operator replaces them."""
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"__{k}" for k, name in enumerate(docs.columns)))
 
 
 def restored(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` again, in their order."""
-    return found.select(*(F.col("text") if name == "text" else F.col(f"rest.`{name}`").alias(name) for name in docs.columns))
+    """The columns of ``docs`` again, under their own names."""
+    return found.select(*set_aside(docs).columns).toDF(*docs.columns)
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,10 +42,17 @@ def unique(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.join(repeated, "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns)).dropDuplicates(["doc_id", "text"])
 
 
+def whole_characters(data: str) -> Column:
+    """UTF-8 bytes as text, without the parts of characters that were cut in two."""
+    own, stand_in, nothing = F.lit("\ufffd"), F.lit("\ufdd0"), F.lit("")  # a text's own replacement characters step aside
+    valid = F.make_valid_utf8(F.replace(F.col(data).cast("string"), own, stand_in))
+    return F.replace(F.replace(valid, own, nothing), stand_in, own)
+
+
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; a character cut in two goes, and so does a document of which nothing is left."""
     cut = cut_repeated_passages(set_aside(docs)).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole_characters(F.when(F.col("n_removed") > 0, F.col("kept"))))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole_characters("kept"))
     left = restored(cut.withColumn("text", text), docs)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
