@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise import schemas
 from seatwise.jobs import inputs
-from seatwise.operators import checks, cleaning, identity, intervals, names, profiling
+from seatwise.operators import checks, cleaning, history, identity, intervals, names, profiling
 from seatwise.session import job_dir
 from seatwise.sources import csv_lines, tables
 from seatwise.sources.store import ParquetStore
@@ -98,3 +98,8 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def misspelled_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of company names that share at least half of their three-letter pieces, for review."""
     return names.misspelled_companies(inputs.clean_company(spark, data_dir))
+
+
+def booking_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How bookings change status after they are made, and how soon."""
+    return history.status_changes(tables.read_booking(spark, data_dir))

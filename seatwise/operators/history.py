@@ -41,3 +41,28 @@ def bookings_as_of(booking_clean: DataFrame, history: DataFrame) -> DataFrame:
     return b.join(v, (F.col("b.user_id") == F.col("v.rn")) & in_force).select(
         "b.*", "v.company_id", F.col("v.status").alias("user_status"), "v.demo_user", begins.alias("version_from")
     )
+
+
+def status_changes(booking: DataFrame) -> DataFrame:
+    """(from_status, to_status, changes, bookings, median_hours): how bookings change status from one version to the next.
+
+    Statuses count in lower case without surrounding blanks, null as one of its own. Versions made at the
+    same moment count once, with the smallest status. The median is the smallest time that at least half
+    of the changes don't exceed; equal times are counted before they are put in order.
+    """
+    rows = booking.where("user_id is not null and booking_id is not null and created_at is not null")
+    versions = rows.groupBy("user_id", "booking_id", "created_at").agg(F.min(F.lower(F.trim("status"))).alias("to_status"))
+    in_order = Window.partitionBy("user_id", "booking_id").orderBy("created_at")
+    micros = F.unix_micros("created_at") - F.lag(F.unix_micros("created_at")).over(in_order)
+    changes = versions.withColumns({"from_status": F.lag("to_status").over(in_order), "micros": micros})
+    changes = changes.where(F.col("micros").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+
+    pair = ["from_status", "to_status"]
+    by_booking = changes.groupBy(*pair, "user_id", "booking_id").agg(F.count("*").alias("n"))
+    totals = by_booking.groupBy(*pair).agg(F.sum("n").alias("changes"), F.count("*").alias("bookings"))
+    times = changes.groupBy(*pair, "micros").agg(F.count("*").alias("n"))
+    up_to, all_ = F.sum("n").over(Window.partitionBy(*pair).orderBy("micros")), F.sum("n").over(Window.partitionBy(*pair))
+    medians = times.withColumn("half", 2 * up_to >= all_).where("half").groupBy(*pair).agg(F.min("micros").alias("median"))
+    same = F.col("t.from_status").eqNullSafe(F.col("m.from_status")) & F.col("t.to_status").eqNullSafe(F.col("m.to_status"))
+    found = totals.alias("t").join(medians.alias("m"), same)
+    return found.select("t.from_status", "t.to_status", "changes", "bookings", (F.col("median") / 3_600_000_000).alias("median_hours"))
