@@ -1,12 +1,15 @@
 """Jobs for the booking reports (reporting day 2023-05-31, calendar 2022-10-01 to 2023-05-30)."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.jobs import inputs
 from seatwise.operators import star
-from seatwise.plans import reports
+from seatwise.plans import reports, retention
+from seatwise.session import job_dir
+from seatwise.sources.store import ParquetStore
 
 ROLLING_START = dt.date(2023, 3, 1)
 ROLLING_END = dt.date(2023, 3, 31)
@@ -82,3 +85,10 @@ def time_to_first_booking_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def first_booking_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each company's users who still wait for their first booking some days after sign-up."""
     return reports.first_booking_survival(inputs.booking_days(spark, data_dir), inputs.dim_user(spark, data_dir))
+
+
+def retained_users_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that each two months have in common, estimated from the months' stored summaries."""
+    store = ParquetStore(spark, f"{job_dir(spark, 'retention')}/{uuid.uuid4().hex}")
+    retention.add_months(inputs.booking_days(spark, data_dir), store)
+    return retention.retained_by_month(retention.summaries(store))
