@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.jobs import inputs
 from seatwise.operators import checks
-from seatwise.plans import pipeline
+from seatwise.plans import clustering, pipeline
 from seatwise.plans import sql_reports as sql_statements
 from seatwise.session import job_dir
 from seatwise.sources import jdbc, tables
@@ -42,6 +42,12 @@ def star_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.export_fact_by_month(fact, ParquetStore(spark, job_dir(spark, "export")))
 
 
+def clustered_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact written in files that filters on company or date can skip; each file's rows and value ranges."""
+    fact = inputs.star_from_dir(spark, data_dir).fact_booking
+    return clustering.export_clustered_fact(fact, ParquetStore(spark, job_dir(spark, "export")))
+
+
 def upsert_booking_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered booking lines into the cleaned bookings; the merged table read back."""
     store = ParquetStore(spark, job_dir(spark, "bookings"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.functions import utc_date
 from seatwise.jobs import inputs
-from seatwise.operators import cleaning, desks
+from seatwise.operators import cleaning, desks, level_shifts
 from seatwise.plans import usage
 from seatwise.sources import tables
 
@@ -73,6 +73,11 @@ def desk_utilisation_by_company(spark: SparkSession, data_dir: str) -> DataFrame
     return usage.desk_utilisation(inputs.reservations(spark, data_dir))
 
 
+def booking_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a company's bookings moved to a lastingly higher or lower level."""
+    return level_shifts.level_shifts(inputs.booking_days(spark, data_dir))
+
+
 def desk_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A desk number for every confirmed reservation, with as few desks per company as possible."""
     return desks.assign_desks(inputs.reservations(spark, data_dir).where("company_id is not null"))
