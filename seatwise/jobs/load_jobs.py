@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.jobs import inputs
 from seatwise.operators import checks
-from seatwise.plans import clustering, pipeline
+from seatwise.plans import clustering, deliveries, pipeline
 from seatwise.plans import sql_reports as sql_statements
 from seatwise.session import job_dir
 from seatwise.sources import jdbc, tables
@@ -55,6 +55,12 @@ def upsert_booking_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.upsert_booking_batch(spark, base, tables.read_upload_lines(spark, data_dir), store)
 
 
+def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each delivery whole, or hold it whole if too many of its lines are wrong; one row per file."""
+    company, users = inputs.clean_company(spark, data_dir), inputs.clean_users(spark, data_dir)
+    return deliveries.gate_deliveries(tables.read_upload_lines(spark, data_dir), company, users, ParquetStore(spark, job_dir(spark, "gate")))
+
+
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered lines into the cleaned exports and update the star; rows added and removed per table."""
     exports = {"booking": inputs.clean_booking(spark, data_dir), "company": inputs.clean_company(spark, data_dir), "users": inputs.clean_users(spark, data_dir)}
