@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.jobs import inputs
 from seatwise.operators import checks
-from seatwise.plans import clustering, deliveries, pipeline
+from seatwise.plans import clustering, deliveries, merged_companies, pipeline
 from seatwise.plans import sql_reports as sql_statements
 from seatwise.session import job_dir
 from seatwise.sources import jdbc, tables
@@ -68,6 +68,12 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.incremental_star_load(spark, exports, tables.read_upload_lines(spark, data_dir), store)
 
 
+def merge_duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star with one company id per organisation; users and bookings of each."""
+    booking, company, users = tables.read_booking(spark, data_dir), inputs.clean_company(spark, data_dir), inputs.clean_users(spark, data_dir)
+    return merged_companies.merge_companies(booking, company, users, ParquetStore(spark, job_dir(spark, "merged")))
+
+
 def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace database table company_clean with the cleaned companies and read it back."""
     store = jdbc.JdbcStore.from_env()
