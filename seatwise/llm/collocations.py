@@ -1,19 +1,19 @@
 """Words that belong together: phrases that occur far more often than their parts suggest.
 
-Frequent phrases are found by partitioning (SON). A shard is a bounded block of texts that a task
-holds in memory. It is mined completely, at a support lowered in proportion to its share of the
-language's text: a phrase that is frequent overall reaches that in one shard at least. The union of
-what the shards report is then counted in all texts, exactly.
-
-The union travels as a bit field of fixed size. It lets through every reported phrase and some
-others, which the exact counts remove. In very large corpora a shard's share is so small that it
-reports every phrase; their sums are then complete, and only frequent phrases go into the field.
+Frequent phrases are found by length (Apriori). A phrase can only be frequent if both phrases one word
+shorter inside it are, so each pass over the texts counts the phrases of one length that the frequent
+shorter ones allow. Most words of a large corpus are rare, and what holds them is not counted at all. A
+task adds up a bounded block of texts before it passes counts on.
+
+The frequent phrases of a pass travel to the next one as a bit field of fixed size. It lets through all
+of them and some others, which the exact counts remove.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +22,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm.batches import slices
+from seatwise.llm.batches import shuffles_removed, slices
 from seatwise.llm.shingles import mixed
 
 #: Text that a shard holds, in bytes.
 SHARD = 32 << 20
-#: Languages whose size the shards are told, largest first; shards of any other language report every phrase.
-LANGUAGES = 10_000
 #: Size of the bit field, in bits.
 FIELD = 1 << 28
+#: Phrases that leave a task together.
+PHRASES = 1 << 16
 _BYTES = bytes(b | 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 _STEP = np.random.default_rng(13).integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -41,76 +41,92 @@ class Shard:
     def __init__(self, texts: list[str], language: str) -> None:
         data = "\n".join(texts).encode().translate(_BYTES).replace(b"\n", b" \n ")
         coded = pc.split_pattern(pa.array([data], pa.large_binary()), " ").flatten().dictionary_encode()
-        self.vocabulary = coded.dictionary.to_pylist()
-        numbers = np.array([{b"\n": -1, b"": -2}.get(word, k) for k, word in enumerate(self.vocabulary)], np.int32)
+        self.language, self.vocabulary = language, coded.dictionary
+        numbers = np.arange(len(self.vocabulary), dtype=np.int32)
+        for mark, number in ((b"\n", -1), (b"", -2)):
+            numbers[pc.equal(self.vocabulary, pa.scalar(mark, pa.large_binary())).to_numpy(zero_copy_only=False)] = number
         words = numbers[coded.indices.to_numpy()]
         self.words = words[words > -2]
-        seed = xxhash.xxh32_intdigest(language)
-        self.hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in self.vocabulary], np.uint64)
-
-    def phrases(self, longest: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """(length, starts, counts, hashes) of the phrases that ``wanted(hashes, counts)`` picks, shortest first.
 
-        A phrase is looked at only if both phrases one word shorter inside it are wanted.
-        """
-        code = np.append(self.words, -1).astype(np.int64)
-        for length in range(1, longest + 1):
-            at = np.flatnonzero(code >= 0)
-            _, first, which, counts = np.unique(code[at], return_index=True, return_inverse=True, return_counts=True)
-            starts, hashes = at[first], np.zeros(len(first), np.uint64)
-            for k in range(length):
-                hashes += self.hashes[self.words[starts + k]] * _STEP[k]
-            hashes = mixed(hashes)
-            chosen = wanted(hashes, counts)
-            yield length, starts[chosen], counts[chosen], hashes[chosen]
-            code[at] = np.where(chosen, np.arange(len(first)), -1)[which]
-            code[:-1] = np.where((code[:-1] >= 0) & (code[1:] >= 0), code[:-1] * len(first) + code[1:], -1)
-
-    def spelled(self, starts: np.ndarray, length: int) -> list[str]:
-        rows = self.words[starts[:, None] + np.arange(length)].tolist()
-        return [b" ".join([self.vocabulary[word] for word in row]).decode() for row in rows]
-
-
-def _shards(batches: Iterator[pa.RecordBatch], size_limit: int) -> Iterator[tuple[str, int, Shard]]:
-    """(language, bytes, shard) for bounded blocks of (language, text, bytes) rows."""
-    held, size = defaultdict(list), defaultdict(int)
+    def hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """(starts, hashes) of all phrases of ``length`` words, repeated ones included."""
+        seed = xxhash.xxh32_intdigest(self.language)
+        word = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in self.vocabulary.to_pylist()], np.uint64)
+        inside = self.words >= 0
+        for k in range(1, length):
+            inside = inside[:-1] & (self.words[k:] >= 0)
+        starts = np.flatnonzero(inside)
+        sums = np.zeros(len(starts), np.uint64)
+        for k in range(length):
+            sums += word[self.words[starts + k]] * _STEP[k]
+        return starts, mixed(sums)
+
+    def phrases(self, length: int, field: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """(starts, counts) of the different phrases of ``length`` words; ``field`` must allow both phrases one word shorter."""
+        if length == 1:
+            at = np.flatnonzero(self.words >= 0)
+        else:
+            starts, hashes = self.hashes(length - 1)
+            bit = hashes & np.uint64(FIELD - 1)
+            allowed = np.zeros(len(self.words) + 1, bool)
+            allowed[starts] = field[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+            at = np.flatnonzero(allowed[:-1] & allowed[1:])
+        code, codes = self.words[at].astype(np.int64), len(self.vocabulary)
+        for k in range(1, length):
+            if codes * len(self.vocabulary) >= 1 << 63:
+                different, code = np.unique(code, return_inverse=True)
+                codes = len(different)
+            code, codes = code * len(self.vocabulary) + self.words[at + k], codes * len(self.vocabulary)
+        _, first, counts = np.unique(code, return_index=True, return_counts=True)
+        return at[first], counts
+
+    def spelled(self, starts: np.ndarray, length: int) -> pa.Array:
+        words = [self.vocabulary.take(pa.array(self.words[starts + k])) for k in range(length)]
+        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()).cast(pa.string())
+
+
+def _shards(batches: Iterator[pa.RecordBatch], size_limit: int) -> Iterator[Shard]:
+    """Bounded blocks of (language, text, bytes) rows, each of one language."""
+    held, size = defaultdict(list), 0
     for part in slices(batches):
         for language, text, n_bytes in zip(*(c.to_pylist() for c in part.columns), strict=True):
             held[language].append(text)
-            size[language] += n_bytes
-        if sum(size.values()) >= size_limit:
-            yield from ((language, size.pop(language), Shard(held.pop(language), language)) for language in list(held))
-    yield from ((language, size.pop(language), Shard(held.pop(language), language)) for language in list(held))
+            size += n_bytes
+        if size >= size_limit:
+            yield from (Shard(held.pop(language), language) for language in list(held))
+            size = 0
+    yield from (Shard(held.pop(language), language) for language in list(held))
 
 
-def _reported(texts: DataFrame, support: int, longest: int, shard_bytes: int) -> DataFrame:
-    """(lang, phrase, n, slack): hashes and counts of each shard's phrases at its lowered support, which is ``slack`` + 1.
+def _counted(texts: DataFrame, length: int, field: np.ndarray | None, shard_bytes: int) -> DataFrame:
+    """(lang, phrase, n): how often each shard holds the phrases of ``length`` words that ``field`` allows.
 
-    A row without a phrase gives the slack of each shard.
+    Single words need no field. With them comes a row without a phrase, which counts all words.
     """
-    sizes = texts.groupBy("lang").agg(F.sum("n_bytes").alias("n_bytes")).orderBy(F.desc("n_bytes")).limit(LANGUAGES)
-    totals = {row["lang"]: row["n_bytes"] for row in sizes.collect()}
+    sent = texts.sparkSession.sparkContext.broadcast(field)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, n_bytes, shard in _shards(batches, shard_bytes):
-            slack = max(-(-support * n_bytes // totals[language]), 1) - 1 if totals.get(language) else 0
-            found = shard.phrases(longest, lambda _, counts, slack=slack: counts > slack)
-            for hashes, counts in [(pa.nulls(1, pa.int64()), [0]), *((pa.array(h.view(np.int64)), c) for _, _, c, h in found)]:
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(hashes), pa.string()), hashes, pa.array(counts, pa.int64()), pa.array([slack] * len(hashes), pa.int64())], names=["lang", "phrase", "n", "slack"])
+        row = lambda language, phrases, n: pa.RecordBatch.from_arrays([pa.array([language] * len(n), pa.string()), phrases, pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
+        for shard in _shards(batches, shard_bytes):
+            starts, counts = shard.phrases(length, sent.value)
+            if length == 1:
+                yield row(shard.language, pa.nulls(1, pa.string()), [counts.sum()])
+            for k in range(0, len(starts), PHRASES):
+                yield row(shard.language, shard.spelled(starts[k : k + PHRASES], length), counts[k : k + PHRASES])
 
-    return texts.mapInArrow(run, "lang string, phrase long, n long, slack long")
+    return texts.mapInArrow(run, "lang string, phrase string, n long")
 
 
-def _bit_field(reported: DataFrame, support: int) -> np.ndarray:
-    """Which hashes, modulo the field's size, belong to a phrase that may reach the support.
+def _bit_field(phrases: DataFrame, length: int, shard_bytes: int) -> np.ndarray:
+    """Which hashes, modulo the field's size, belong to one of ``phrases`` (lang, phrase), all of ``length`` words."""
 
-    A shard that doesn't report a phrase holds it ``slack`` times at most. What a language's shards may
-    hide together is largest in one language, and that is allowed for in all.
-    """
-    hidden = reported.where("phrase is null").groupBy("lang").agg(F.sum("slack").alias("slack")).agg(F.max("slack")).first()[0] or 0
-    sums = reported.where("phrase is not null").groupBy("lang", "phrase").agg(F.sum(F.col("n") - F.col("slack")).alias("n"))
-    bit = F.pmod("phrase", F.lit(FIELD)) + 1  # Spark's bitmaps count from 1
-    parts = sums.where(F.col("n") + hidden >= support).groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches, shard_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array(shard.hashes(length)[1].view(np.int64))], names=["hash"])
+
+    hashes = phrases.select("lang", "phrase", F.octet_length("phrase").cast("long")).mapInArrow(run, "hash long")
+    bit = F.pmod("hash", F.lit(FIELD)) + 1  # Spark's bitmaps count from 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     field = np.zeros((FIELD // 32768, 4096), np.uint8)
     for row in parts.toLocalIterator():
         field[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
@@ -128,22 +144,16 @@ def frequent_phrases(docs: DataFrame, support: int = 100, longest: int = 5, text
     """
     lang, text = F.coalesce(F.col(lang_col), F.lit("und")), F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(lang.alias("lang"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    field = texts.sparkSession.sparkContext.broadcast(_bit_field(_reported(texts, support, longest, shard_bytes).checkpoint(), support))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = field.value
-
-        def marked(hashes: np.ndarray, _: np.ndarray) -> np.ndarray:
-            bit = hashes & np.uint64(FIELD - 1)
-            return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
-
-        for language, _, shard in _shards(batches, shard_bytes):
-            found = ((shard.spelled(starts, length), length, counts) for length, starts, counts, _ in shard.phrases(longest, marked))
-            for phrases, length, counts in [([None], 0, [np.count_nonzero(shard.words >= 0)]), *found]:
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array([length] * len(phrases), pa.int32()), pa.array(counts, pa.int64())], names=["lang", "phrase", "length", "n"])
-
-    counted = texts.mapInArrow(run, "lang string, phrase string, length int, n long")
-    return counted.groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where((F.col("n") >= support) | F.col("phrase").isNull())
+    found, field = [], None
+    with shuffles_removed(texts.sparkSession):
+        for length in range(1, longest + 1):
+            counts = _counted(texts, length, field, shard_bytes).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            counts = counts.where((F.col("n") >= support) | F.col("phrase").isNull())
+            counts = counts.select("lang", "phrase", F.when(F.col("phrase").isNull(), 0).otherwise(length).alias("length"), "n").checkpoint()
+            found.append(counts)
+            if length < longest:
+                field = _bit_field(counts.where("phrase is not null"), length, shard_bytes)
+    return reduce(DataFrame.unionByName, found)
 
 
 def collocations(docs: DataFrame, support: int = 100, longest: int = 5, percent: int = 100, top: int = 2000, text_col: str = "text", lang_col: str = "lang", shard_bytes: int = SHARD) -> DataFrame:

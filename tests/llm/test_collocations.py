@@ -47,6 +47,13 @@ def test_collocations_match_a_plain_count(spark, rows, shard):
     assert got.count() > 20
 
 
+def test_rare_words_are_left_out_of_longer_phrases(spark):
+    texts = spark.createDataFrame([("en", f"of the w{k} of the", 20) for k in range(500)], "lang string, text string, n_bytes long").repartition(4)
+    field = c._bit_field(spark.createDataFrame([("en", "of"), ("en", "the")], "lang string, phrase string"), 1, c.SHARD)
+    counted = c._counted(texts, 2, field, 1000).collect()
+    assert {row["phrase"] for row in counted} == {"of the"} and sum(row["n"] for row in counted) == 1000
+
+
 def test_no_texts(spark):
     assert c.collocations(spark.createDataFrame([], DOCS)).count() == 0
     assert c.collocations(spark.createDataFrame([(1, None, None, "", "")], DOCS)).count() == 0
