@@ -6,8 +6,8 @@ execution on, Spark measures the dimension after its (tiny) aggregate stage and
 the join into a broadcast hash join, falling back to a shuffle join if it is large.
 Bookings join users on a shuffle: both sides grow with the data. A kiosk account
 holding a large share of all bookings is a skewed key: the reports count bookings by
-user and day first (``booking_days``), and for the fact itself adaptive skew-join
-handling splits the account's partition (see ``seatwise.session``).
+user and day first (``booking_days``), and the fact deals the account's bookings over
+several parts (``spread_users``).
 """
 
 import datetime as dt
@@ -24,6 +24,10 @@ from seatwise.operators.transform import transform_users
 CALENDAR_START = dt.date(2022, 10, 1)
 CALENDAR_END = dt.date(2023, 5, 30)
 AS_OF = dt.date(2023, 5, 31)
+#: Bookings of one user that a task joins, about.
+USER_BOOKINGS = 1_000_000
+#: Groups of users by which bookings are counted to find busy ones.
+USER_GROUPS = 4096
 
 
 def _as_date(d) -> dt.date:
@@ -111,6 +115,22 @@ def attach_keys(booking_t: DataFrame, status_dim: DataFrame, checkin_dim: DataFr
     )
 
 
+def spread_users(bookings: DataFrame, users: DataFrame, most: int = USER_BOOKINGS) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``part``, so that a join on user and part gives what a join on the user gives.
+
+    A user with more than ``most`` bookings has them dealt over several parts, and a row in ``users`` for
+    each, so that no task has to take them all. Bookings are counted by group of users, which keeps the
+    counts few; the others in a busy user's group are spread as well.
+    """
+    group = lambda user: F.pmod(F.xxhash64(user), F.lit(USER_GROUPS))
+    parts = F.ceil(F.count("*") / most).cast("int").alias("parts")
+    busy = F.broadcast(bookings.groupBy(group("user_id").alias("busy")).agg(parts).where("parts > 1"))
+    of = F.coalesce("parts", F.lit(1))
+    dealt = bookings.join(busy, group("user_id") == F.col("busy"), "left").withColumn("part", F.pmod(F.xxhash64("booking_id"), of).cast("int"))
+    repeated = users.join(busy, group("userID") == F.col("busy"), "left").withColumn("part", F.explode(F.sequence(F.lit(0), of - 1)))
+    return dealt.drop("busy", "parts"), repeated.drop("busy", "parts")
+
+
 def fact_booking(keyed: DataFrame, users_t: DataFrame, status_from: str = "user") -> DataFrame:
     """Keyed bookings of known users with the user's company.
 
@@ -118,9 +138,9 @@ def fact_booking(keyed: DataFrame, users_t: DataFrame, status_from: str = "user"
     user's; ``status_from="booking"`` keeps the booking's own status and adds its
     ``status_id`` as a ninth column.
     """
-    k = keyed.alias("k")
-    u = users_t.select("userID", "company_id", "status").alias("u")
-    joined = k.join(u, F.col("k.user_id") == F.col("u.userID"), "inner")
+    bookings, users = spread_users(keyed, users_t.select("userID", "company_id", "status"))
+    k, u = bookings.alias("k"), users.alias("u")
+    joined = k.join(u, (F.col("k.user_id") == F.col("u.userID")) & (F.col("k.part") == F.col("u.part")), "inner")
     cols = [
         F.col("k.user_id").alias("user_id"),
         F.col("u.company_id").alias("company_id"),
