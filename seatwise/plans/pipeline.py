@@ -50,15 +50,20 @@ def define_star(spark: SparkSession, booking: DataFrame, company: DataFrame, use
     checkpoint folder) and the dimensions and fact read from it, so the ids in the fact come from the very dimension rows written.
     """
     booking_c = cleaning.clean_booking(booking).checkpoint(eager=True)
-    users_t = transform.transform_users(cleaning.clean_users(users))
-    company_t = transform.transform_company(cleaning.clean_company(company))
-    status = star.dim_status(booking_c).checkpoint(eager=True)
-    checkin = star.dim_checkingstatus(booking_c).checkpoint(eager=True)
-    keyed = star.attach_keys(transform.transform_booking(booking_c), status, checkin)
+    return star_of_clean(spark, booking_c, cleaning.clean_company(company), cleaning.clean_users(users), start, end)
+
+
+def star_of_clean(spark: SparkSession, booking: DataFrame, company: DataFrame, users: DataFrame,
+                  start=star.CALENDAR_START, end=star.CALENDAR_END) -> dict[str, DataFrame]:
+    """The six star tables over exports that are clean already; ``booking`` is read several times and should be stored."""
+    users_t = transform.transform_users(users)
+    status = star.dim_status(booking).checkpoint(eager=True)
+    checkin = star.dim_checkingstatus(booking).checkpoint(eager=True)
+    keyed = star.attach_keys(transform.transform_booking(booking), status, checkin)
     return {
         "dim_date": star.dim_date(spark, start, end),
         "dim_user": star.dim_user(users_t),
-        "dim_company": star.dim_company(company_t),
+        "dim_company": star.dim_company(transform.transform_company(company)),
         "dim_checkingstatus": checkin,
         "dim_status": status,
         "fact_booking": star.fact_booking(keyed, users_t),
@@ -151,13 +156,17 @@ def incremental_star_load(spark: SparkSession, exports: dict[str, DataFrame], li
     Returns (table_name, row_count, added_rows, removed_rows) per star table, against the star of
     ``exports`` alone; a changed row counts as added and as removed.
     """
-    write_star(store, define_star(spark, exports["booking"], exports["company"], exports["users"]))
+    exports = exports | {"booking": exports["booking"].checkpoint(eager=True)}
+    write_star(store, star_of_clean(spark, exports["booking"], exports["company"], exports["users"]))
     before = {name: store.read("star", name) for name in STAR_TABLES}
     judged = csv_lines.judge(csv_lines.split_lines(lines)).checkpoint(eager=True)
     store.write("quarantine", csv_lines.quarantine_rows(judged))
     for kind in schemas.FILE_KINDS:
         store.write(f"{kind}_clean", merge_delivery(exports[kind], csv_lines.accepted_rows(judged, kind), kind))
-    write_star(store, define_star(spark, *(store.read(f"{kind}_clean") for kind in ("booking", "company", "users"))))
+    # A merge leaves one row per key, so the merged bookings need no second cleaning.
+    booking = cleaning.drop_null_keys(store.read("booking_clean"), cleaning.BOOKING_KEYS)
+    company, users = cleaning.clean_company(store.read("company_clean")), cleaning.clean_users(store.read("users_clean"))
+    write_star(store, star_of_clean(spark, booking, company, users))
     changes = [
         checks.reconcile(store.read("star", name), before[name]).select(
             F.lit(name).alias("table_name"), F.col("expected_rows").alias("row_count"),
