@@ -1,50 +1,95 @@
-"""Pairs of names that may be misspellings of each other, found without comparing all names.
+"""Pairs of names that may be misspellings of each other.
 
-Two names are similar if they share enough pieces of three characters. Pieces are ranked from rare to
-frequent. If two names share at least a given part of their pieces, they also share one among the first,
-rarest pieces of each (prefix filtering), so only names that meet in such a piece are compared.
+Two names are similar if they share enough pieces of three characters. Names are dealt over blocks, and each
+pair of blocks is compared in a task of its own, which looks up in which names of the other block a piece
+occurs. What a task holds depends on the size of a block, not on how many names share a piece.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.functions import normalize_name
 
+#: Names in a block, about.
+BLOCK_NAMES = 4000
+#: Pairs that a task collects before it passes them on, about.
+PAIRS_AT_ONCE = 10_000
+
 
-def pieces(name: Column, size: int = 3) -> Column:
+def pieces(name: str, size: int = 3) -> set[str]:
     """The different strings of ``size`` characters in a name with a blank at each end; none if it is empty."""
-    padded = F.concat(F.lit(" "), name, F.lit(" "))
-    starts = F.when(F.length(name) + 2 >= size, F.sequence(F.lit(1), F.length(name) + 3 - size)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(padded, start, F.lit(size))))
+    padded = f" {name} "
+    return {padded[i : i + size] for i in range(len(padded) - size + 1)} if name else set()
+
+
+def _compare_blocks(percent: int):
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        one, other = rows[rows["block"] == rows["low"]], rows[rows["block"] == rows["high"]]
+        within = rows["low"][0] == rows["high"][0]
+        names, ids = other["name"].to_numpy(), other["id"].to_numpy()
+        holders, sizes = defaultdict(list), np.zeros(len(names), dtype=int)
+        for i, name in enumerate(names):
+            sizes[i] = len(own := pieces(name))
+            for piece in own:
+                holders[piece].append(i)
+        holders = {piece: np.array(at) for piece, at in holders.items()}
+
+        found, pairs = [], 0
+        for i, (name, id_) in enumerate(zip(one["name"], one["id"])):
+            own = pieces(name)
+            met = [holders[piece] for piece in own if piece in holders]
+            if not met:
+                continue
+            shared = np.bincount(np.concatenate(met), minlength=len(names))
+            if within:
+                shared[: i + 1] = 0  # each pair once
+            either = len(own) + sizes - shared
+            alike = np.flatnonzero((shared > 0) & (100 * shared >= percent * either))
+            if len(alike):
+                swap = names[alike] < name
+                found.append(pd.DataFrame({
+                    "name_a": np.where(swap, names[alike], name), "name_b": np.where(swap, name, names[alike]),
+                    "id_a": np.where(swap, ids[alike], id_), "id_b": np.where(swap, id_, ids[alike]),
+                    "similarity": shared[alike] / either[alike],
+                }))
+                pairs += len(alike)
+            if pairs >= PAIRS_AT_ONCE:
+                yield pd.concat(found)
+                found, pairs = [], 0
+        if found:
+            yield pd.concat(found)
+
+    return compare
+
+
+def _similar(named: DataFrame, percent: int, block_names: int) -> DataFrame:
+    """(name_a, name_b, id_a, id_b, similarity) for the similar ones among different names, given as (name, id)."""
+    named = named.where("name != ''").checkpoint()
+    blocks = max(1, -(-named.count() // block_names))
+    block, other = F.pmod(F.xxhash64("name"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = named.select("name", "id", block, other).select("name", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    # Without a number, small partitions would be merged, though comparing their names takes long.
+    dealt = dealt.repartition(min(blocks * (blocks + 1) // 2, 10_000), "low", "high")
+    return dealt.groupBy("low", "high").applyInPandas(_compare_blocks(percent), "name_a string, name_b string, id_a long, id_b long, similarity double")
 
 
-def similar_names(names: DataFrame, percent: int = 50) -> DataFrame:
+def similar_names(names: DataFrame, percent: int = 50, block_names: int = BLOCK_NAMES) -> DataFrame:
     """(name_a, name_b, similarity) for each pair of different ``name`` values that share ``percent`` hundredths of their pieces.
 
     The similarity is the number of shared pieces by that of all pieces of the two; ``name_a`` is the
     smaller name by code point. An empty name has no pieces and no pair.
     """
-    known = names.select("name").where("name != ''").distinct().select("name", pieces(F.col("name")).alias("pieces")).checkpoint()
-    single = known.select("name", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
-    ranked = single.join(single.groupBy("piece").agg(F.count("*").alias("names")), "piece")
-    # Of n pieces, a similar name shares ceil(n * percent / 100); it can miss all but one of those in the others.
-    rarest = F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
-    first = ranked.groupBy("name", "size").agg(F.array_sort(F.collect_list(F.struct("names", "piece"))).alias("all"))
-    first = first.select("name", "size", F.explode(F.slice("all", 1, rarest)["piece"]).alias("piece"))
-
-    a, b = (first.select(F.col("name").alias(f"name_{k}"), F.col("size").alias(f"size_{k}"), "piece") for k in "ab")
-    may_match = (F.col("name_a") < F.col("name_b")) & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    met = a.join(b, "piece").where(may_match).select("name_a", "name_b").distinct()
-    of = lambda k: known.select(F.col("name").alias(f"name_{k}"), F.col("pieces").alias(f"pieces_{k}"))
-    shared, either = F.size(F.array_intersect("pieces_a", "pieces_b")), F.size(F.array_union("pieces_a", "pieces_b"))
-    pairs = met.join(of("a"), "name_a").join(of("b"), "name_b").select("name_a", "name_b", shared.alias("shared"), either.alias("either"))
-    return pairs.where(100 * F.col("shared") >= percent * F.col("either")).select("name_a", "name_b", (F.col("shared") / F.col("either")).alias("similarity"))
+    return _similar(names.select("name", F.lit(0).alias("id")).distinct(), percent, block_names).select("name_a", "name_b", "similarity")
 
 
 def misspelled_companies(company_clean: DataFrame, percent: int = 50) -> DataFrame:
     """Similar company names with the smallest id of each: (name_a, name_b, company_id_a, company_id_b, similarity)."""
     named = company_clean.where("company_name is not null").select("company_id", normalize_name("company_name").alias("name"))
-    named = named.groupBy("name").agg(F.min("company_id").alias("company_id")).checkpoint()
-    ids = lambda k: named.select(F.col("name").alias(f"name_{k}"), F.col("company_id").alias(f"company_id_{k}"))
-    found = similar_names(named, percent).join(ids("a"), "name_a").join(ids("b"), "name_b")
-    return found.select("name_a", "name_b", "company_id_a", "company_id_b", "similarity")
+    found = _similar(named.groupBy("name").agg(F.min("company_id").alias("id")), percent, BLOCK_NAMES)
+    return found.select("name_a", "name_b", F.col("id_a").alias("company_id_a"), F.col("id_b").alias("company_id_b"), "similarity")

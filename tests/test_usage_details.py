@@ -87,6 +87,7 @@ def test_similar_names_match_all_pairs(spark, odd_dir):
         return sorted((a, b, shared / either) for a, b, shared, either in both if either and 2 * shared >= either)
 
     assert sorted(map(tuple, similar_names(spark.createDataFrame([(n,) for n in names], "name string")).collect())) == pairs(pieces)
+    assert sorted(map(tuple, similar_names(spark.createDataFrame([(n,) for n in names], "name string"), block_names=40).collect())) == pairs(pieces)
     companies = inputs.clean_company(spark, odd_dir).select("company_id", normalize_name("company_name")).toDF("id", "name").where("name is not null").toPandas()
     pieces = {name: {f" {name} "[i : i + 3] for i in range(len(name))} for name in companies["name"]}
     ids = companies.groupby("name")["id"].min()
