@@ -159,6 +159,15 @@ def fact_booking(keyed: DataFrame, users_t: DataFrame, status_from: str = "user"
     return joined.select(*cols)
 
 
+def deal_evenly(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` dealt by ``columns`` over all shuffle partitions of the session.
+
+    Adaptive execution merges partitions by their compressed size. Short rows of ids and dates shrink so much that
+    a merged partition holds millions, which each sort and aggregate after it keeps in memory again.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def booking_days(booking: DataFrame, users: DataFrame, until: dt.date | None = None) -> DataFrame:
     """The fact's bookings counted by user and day: (user_id, company_id, created_date, bookings).
 
@@ -174,8 +183,8 @@ def booking_days(booking: DataFrame, users: DataFrame, until: dt.date | None = N
         booking_created(booking)
         .groupBy("user_id", utc_date("created_at").alias("created_date"))
         .agg(F.count("*").alias("bookings"))
-        .alias("d")
     )
+    days = deal_evenly(days, "user_id").alias("d")
     u = transform_users(clean_users(users)).select("userID", "company_id").alias("u")
     return days.join(u, F.col("d.user_id") == F.col("u.userID"), "inner").select(
         "d.user_id", "u.company_id", "d.created_date", "d.bookings"
