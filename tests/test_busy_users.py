@@ -14,3 +14,13 @@ def test_busy_user_is_dealt_over_parts(spark):
     plain = bookings.join(users, F.col("user_id") == F.col("userID")).select("user_id", "booking_id", "company_id")
     assert sorted(joined.collect()) == sorted(plain.collect())
     assert joined.count() == 950
+
+
+def test_user_days_keep_all_shuffle_partitions(spark):
+    """Days compress so well that merged partitions would hold too many of them."""
+    bookings = spark.range(2000).select((F.col("id") % 500).alias("user_id"), F.col("id").alias("booking_id"), F.timestamp_seconds(F.lit(1_680_000_000) + F.col("id") * 3600).alias("created_at"))
+    users = spark.range(500).select(F.col("id").alias("rn"), F.lit(None).cast("timestamp").alias("created_at"), (F.col("id") % 5).alias("company_id"), F.lit("active").alias("status"), F.lit("FALSE").alias("demo_user"))
+    days = star.booking_days(bookings, users)
+    used = days.select(F.spark_partition_id().alias("at")).groupBy("at").count().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert days.agg(F.sum("bookings")).first()[0] == 2000
