@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from seatwise import schemas
 from seatwise.functions import utc_date
 from seatwise.operators.cleaning import USER_KEYS, USER_ORDER
+from seatwise.operators.star import USER_BOOKINGS, spread_users
 from seatwise.streaming.current import CurrentTables
 from seatwise.streaming.ingest import StreamPaths, _run, best_booking_rows, best_rows, file_stream
 
 FACT = "user_id bigint, company_id bigint, booking_id bigint, status string, created_date date, booking_start_date date, booking_end_date date"
 
 
-def join_fact(booking: DataFrame, users: DataFrame) -> DataFrame:
-    """Bookings of known users with the user's company, the booking's own status and its UTC dates."""
-    employer = users.select(F.col("rn").alias("user_id"), "company_id")
+def join_fact(booking: DataFrame, users: DataFrame, most: int = USER_BOOKINGS) -> DataFrame:
+    """Bookings of known users with the user's company, the booking's own status and its UTC dates.
+
+    The bookings of a user with more than ``most`` are joined in several parts.
+    """
+    booking, employer = spread_users(booking, users.select(F.col("rn").alias("userID"), "company_id"), most)
+    employer = employer.withColumnRenamed("userID", "user_id")
     dates = (utc_date("created_at").alias("created_date"), utc_date("booking_start_time").alias("booking_start_date"), utc_date("booking_end_time").alias("booking_end_date"))
-    return booking.join(employer, "user_id").select("user_id", "company_id", "booking_id", "status", *dates)
+    return booking.join(employer, ["user_id", "part"]).select("user_id", "company_id", "booking_id", "status", *dates)
 
 
 def store_fact_batch(batch: DataFrame, batch_id: int, tables: CurrentTables) -> None:

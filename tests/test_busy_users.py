@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from seatwise.operators import star
+from seatwise.streaming.facts import join_fact
 
 
 def test_busy_user_is_dealt_over_parts(spark):
@@ -24,3 +25,11 @@ def test_user_days_keep_all_shuffle_partitions(spark):
     used = days.select(F.spark_partition_id().alias("at")).groupBy("at").count().count()
     assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert days.agg(F.sum("bookings")).first()[0] == 2000
+
+
+def test_streamed_fact_joins_a_busy_user_in_parts(spark):
+    at = F.timestamp_seconds(F.lit(1_680_000_000))
+    bookings = spark.range(1000).select(F.when(F.col("id") < 900, 7).otherwise(F.col("id")).alias("user_id"), F.col("id").alias("booking_id"), F.lit("confirmed").alias("status"), *(at.alias(c) for c in ("created_at", "booking_start_time", "booking_end_time")))
+    users = spark.range(950).select(F.col("id").alias("rn"), (F.col("id") % 5).alias("company_id"))
+    got = sorted((r.user_id, r.booking_id, r.company_id) for r in join_fact(bookings, users, most=100).collect())
+    assert got == sorted((7 if i < 900 else i, i, (7 if i < 900 else i) % 5) for i in range(950))
