@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.operators.dealing import deal_evenly
+
 
 def orphan_bookings(booking_clean: DataFrame, users_clean: DataFrame) -> DataFrame:
     """Cleaned bookings whose user_id matches no cleaned user: the rows the fact loses."""
@@ -42,8 +44,9 @@ def reconcile(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Compare two tables as multisets in one pass.
 
     One row: (expected_rows, actual_rows, missing_rows, extra_rows, columns_match).
-    Both sides are tagged and grouped by all columns together (one shuffle, with
-    map-side combining of repeated rows); missing and extra count with multiplicity.
+    Both sides are tagged, dealt by all columns and grouped where they arrive (one
+    shuffle): few rows repeat within a side, so counting them before the shuffle would
+    hold whole files in memory. Missing and extra count with multiplicity.
     Null values compare equal, as in ``exceptAll``.
     """
     columns_match = [(f.name.lower(), f.dataType) for f in expected.schema.fields] == [
@@ -58,7 +61,7 @@ def reconcile(expected: DataFrame, actual: DataFrame) -> DataFrame:
         act = actual.select(*common)
     exp = expected.select(*cols)
     tagged = exp.withColumn("_side", F.lit(1)).unionByName(act.withColumn("_side", F.lit(-1)))
-    per_row = tagged.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
+    per_row = deal_evenly(tagged, *[f"`{c}`" for c in cols]).groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
         F.count_if(F.col("_side") == 1).alias("e"), F.count_if(F.col("_side") == -1).alias("a")
     )
     return per_row.agg(

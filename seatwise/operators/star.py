@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from seatwise.functions import read_flag, utc_date
 from seatwise.operators.cleaning import booking_created, clean_users
+from seatwise.operators.dealing import deal_evenly
 from seatwise.operators.transform import transform_users
 
 # Calendar span and reporting day of the booking reports.
@@ -139,7 +140,7 @@ def fact_booking(keyed: DataFrame, users_t: DataFrame, status_from: str = "user"
     ``status_id`` as a ninth column.
     """
     bookings, users = spread_users(keyed, users_t.select("userID", "company_id", "status"))
-    k, u = bookings.alias("k"), users.alias("u")
+    k, u = deal_evenly(bookings, "user_id", "part").alias("k"), users.alias("u")
     joined = k.join(u, (F.col("k.user_id") == F.col("u.userID")) & (F.col("k.part") == F.col("u.part")), "inner")
     cols = [
         F.col("k.user_id").alias("user_id"),
@@ -159,15 +160,6 @@ def fact_booking(keyed: DataFrame, users_t: DataFrame, status_from: str = "user"
     return joined.select(*cols)
 
 
-def deal_evenly(rows: DataFrame, *columns: str) -> DataFrame:
-    """``rows`` dealt by ``columns`` over all shuffle partitions of the session.
-
-    Adaptive execution merges partitions by their compressed size. Short rows of ids and dates shrink so much that
-    a merged partition holds millions, which each sort and aggregate after it keeps in memory again.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
-
-
 def booking_days(booking: DataFrame, users: DataFrame, until: dt.date | None = None) -> DataFrame:
     """The fact's bookings counted by user and day: (user_id, company_id, created_date, bookings).
 
