@@ -33,3 +33,9 @@ def test_reconcile_counts_rows_where_they_arrive(spark, bookings):
     assert compared.first()[:] == (4000, 2003, 2000, 3, True)
     before_shuffle = plan(checks.reconcile(bookings, bookings)).split("REPARTITION_BY_NUM")[1]
     assert "HashAggregate" not in before_shuffle
+
+
+def test_booking_days_count_bookings_in_all_partitions(spark, bookings):
+    created = cleaning.booking_created(bookings)
+    assert partitions(created) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert created.exceptAll(cleaning.clean_booking(bookings).select(*created.columns)).count() == 0
