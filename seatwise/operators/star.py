@@ -1,9 +1,8 @@
 """Star schema: calendar, user and company dimensions, status lookups and the booking fact.
 
-Join strategy. The status dimensions hold one row per distinct status text; they
-carry no broadcast hint because their size is only known at run time. With adaptive
-execution on, Spark measures the dimension after its (tiny) aggregate stage and turns
-the join into a broadcast hash join, falling back to a shuffle join if it is large.
+Join strategy. The status dimensions hold one row per distinct status text, a handful
+whatever the number of bookings, and are broadcast. Spark can't tell beforehand that they
+are small: without the hint it shuffles all bookings by status, twice, before it finds out.
 Bookings join users on a shuffle: both sides grow with the data. A kiosk account
 holding a large share of all bookings is a skewed key: the reports count bookings by
 user and day first (``booking_days``), and the fact deals the account's bookings over
@@ -96,8 +95,8 @@ def attach_keys(booking_t: DataFrame, status_dim: DataFrame, checkin_dim: DataFr
     dimension has a row for null.
     """
     b = booking_t.alias("b")
-    s = status_dim.alias("s")
-    c = checkin_dim.alias("c")
+    s = F.broadcast(status_dim).alias("s")
+    c = F.broadcast(checkin_dim).alias("c")
     return (
         b.join(s, F.col("b.status") == F.col("s.status_name"), "left")
         .join(c, F.col("b.checkin_status") == F.col("c.checkingstatus_name"), "left")

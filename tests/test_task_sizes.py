@@ -1,9 +1,9 @@
-"""Bookings are dealt over all shuffle partitions, so that no task holds very many."""
+"""Bookings are dealt over all shuffle partitions and never shuffled by status, so that no task holds very many."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.operators import checks, cleaning
+from seatwise.operators import checks, cleaning, star
 
 
 def partitions(df) -> int:
@@ -39,3 +39,16 @@ def test_booking_days_count_bookings_in_all_partitions(spark, bookings):
     created = cleaning.booking_created(bookings)
     assert partitions(created) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert created.exceptAll(cleaning.clean_booking(bookings).select(*created.columns)).count() == 0
+
+
+def test_bookings_get_status_ids_without_a_shuffle(spark, bookings):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the sizes of the dimensions were unknown
+    try:
+        dated = bookings.select("*", *(F.to_date("created_at").alias(c) for c in ("created_date", "booking_start_date", "booking_end_date")))
+        status, checkin = star.dim_status(bookings).checkpoint(), star.dim_checkingstatus(bookings).checkpoint()
+        keyed = star.attach_keys(dated, status, checkin)
+        assert "Exchange hashpartitioning" not in plan(keyed)
+        assert keyed.where("status_ID = 1 and checkingstatus_ID = 1").count() == 4000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
