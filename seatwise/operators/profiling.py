@@ -1,7 +1,8 @@
 """Profiling of raw exports: null counts, repeated keys, category values, type checks.
 
-Each profile is one aggregation pass (partial aggregation map-side, one shuffle);
-results are small DataFrames, never printed or collected.
+Each profile is one aggregation pass with one shuffle; results are DataFrames, never
+printed or collected. Values that may hardly repeat are counted with ``count_rows``, so
+that no task holds all those of a file.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatwise.functions import read_bigint, read_timestamp
+from seatwise.operators.dealing import count_rows
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys occurring in two or more rows, with ``count``; nulls group together."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1)
+    return count_rows(df, *keys).where(F.col("count") > 1)
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,7 +42,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     pass reads one column, and repeated values shrink before the shuffle.
     """
     def profile(name: str) -> DataFrame:
-        values = df.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+        values = count_rows(df, name).toDF("value", "n")
         return values.agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.operators import checks, cleaning, star
+from seatwise.operators import checks, cleaning, dealing, profiling, star
 
 
 def partitions(df) -> int:
@@ -52,3 +52,15 @@ def test_bookings_get_status_ids_without_a_shuffle(spark, bookings):
         assert keyed.where("status_ID = 1 and checkingstatus_ID = 1").count() == 4000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_profiles_count_values_where_they_arrive(spark, bookings, monkeypatch):
+    some = bookings.withColumn("user_id", F.when(F.col("booking_id") >= 100, F.col("user_id")))
+    assert partitions(profiling.duplicate_keys(some, cleaning.BOOKING_KEYS)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(dealing, "STRETCH", 300)
+    repeated = profiling.duplicate_keys(some, cleaning.BOOKING_KEYS)
+    assert "HashAggregate" not in plan(repeated).split("REPARTITION_BY_NUM")[1]
+    assert repeated.exceptAll(some.groupBy(*cleaning.BOOKING_KEYS).count()).count() == 0
+    assert repeated.agg(F.count("*"), F.sum("count"), F.count_if(F.col("user_id").isNull())).first()[:] == (2000, 4000, 100)
+    found = {row.column_name: row[2:] for row in profiling.column_profile(some, "booking").collect()}
+    assert (found["user_id"], found["created_at"], found["status"]) == ((4000, 200, 500), (4000, 0, 4000), (4000, 0, 1))
